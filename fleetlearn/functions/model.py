@@ -1,15 +1,17 @@
-"""The 9-8-1 path-loss network as a Spark column expression.
+"""The 9-8-1 path-loss network as Spark column expressions.
 
 Flat weight layout: W1 (9 x 8, row-major, W1[i, j] at 8*i + j), b1 at 72 + j,
 W2 at 80 + j and b2 at 88. Scoring is plain column arithmetic, so it stays in
-generated JVM code with no Python round trip.
+generated JVM code with no Python round trip. ``add_prediction`` computes it
+in stages (standardized inputs, hidden units, output) so each weight is read
+once per row and the generated code stays small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlearn.schema import N_HIDDEN, N_IN
@@ -20,25 +22,73 @@ def relu(x: Column) -> Column:
     return F.when(x < 0, F.lit(0.0)).otherwise(x)
 
 
-def standardized(features: Sequence[Column], means: Column, scales: Column) -> list[Column]:
-    """(x_i - mean_i) / scale_i, with means and scales as array columns."""
-    return [(x - means[i]) / scales[i] for i, x in enumerate(features)]
+def _w(weights, k: int) -> Column:
+    if isinstance(weights, (list, tuple)):
+        return F.lit(float(weights[k]))
+    return F.get(weights, k)
 
 
-def predict(z: Sequence[Column], weights: Column, n_in: int = N_IN, n_hidden: int = N_HIDDEN) -> Column:
-    """b2 + sum_j W2[j] * relu(b1[j] + sum_i W1[i, j] * z_i)."""
+def predict(z: Sequence[Column], weights, n_in: int = N_IN, n_hidden: int = N_HIDDEN) -> Column:
+    """b2 + sum_j W2[j] * relu(b1[j] + sum_i W1[i, j] * z_i), as one expression.
+
+    ``weights`` is an array column or a list of numbers (then folded into literals).
+    """
     b1 = n_in * n_hidden
     w2 = b1 + n_hidden
-    b2 = w2 + n_hidden
-    out = weights[b2]
+    out = _w(weights, w2 + n_hidden)
     for j in range(n_hidden):
-        hidden = weights[b1 + j]
+        hidden = _w(weights, b1 + j)
         for i in range(n_in):
-            hidden = hidden + weights[n_hidden * i + j] * z[i]
-        out = out + weights[w2 + j] * relu(hidden)
+            hidden = hidden + _w(weights, n_hidden * i + j) * z[i]
+        out = out + _w(weights, w2 + j) * relu(hidden)
     return out
 
 
-def score(features: Sequence[Column], means: Column, scales: Column, weights: Column) -> Column:
-    """Standardize the raw features and run the network."""
-    return predict(standardized(features, means, scales), weights)
+def flat_model_columns(weights: Column, means: Column, scales: Column, n_in: int = N_IN, n_hidden: int = N_HIDDEN) -> list[Column]:
+    """Model arrays as scalar columns ``_w{k}``, ``_m{i}``, ``_s{i}``.
+
+    Taken on the small model table before it meets the rows, so the per-row
+    expression reads plain columns and its generated code stays compact.
+    """
+    n_w = n_in * n_hidden + 2 * n_hidden + 1
+    return (
+        [F.get(weights, k).alias(f"_w{k}") for k in range(n_w)]
+        + [F.get(means, i).alias(f"_m{i}") for i in range(n_in)]
+        + [F.get(scales, i).alias(f"_s{i}") for i in range(n_in)]
+    )
+
+
+def flat_model_names(n_in: int = N_IN, n_hidden: int = N_HIDDEN) -> list[str]:
+    n_w = n_in * n_hidden + 2 * n_hidden + 1
+    return [f"_w{k}" for k in range(n_w)] + [f"_m{i}" for i in range(n_in)] + [f"_s{i}" for i in range(n_in)]
+
+
+def add_prediction(
+    df: DataFrame,
+    features: Sequence[str],
+    name: str = "prediction",
+    n_hidden: int = N_HIDDEN,
+) -> DataFrame:
+    """Add the network's prediction for raw ``features`` on rows carrying flat model columns.
+
+    Rows need the columns of ``flat_model_columns``. Standardized inputs and
+    hidden units are computed once each, then the output.
+    """
+    n_in = len(features)
+    w = [F.col(f"_w{k}") for k in range(n_in * n_hidden + 2 * n_hidden + 1)]
+    zs = [f"_z{i}" for i in range(n_in)]
+    hs = [f"_h{j}" for j in range(n_hidden)]
+    d = df.withColumns({zs[i]: (F.col(f) - F.col(f"_m{i}")) / F.col(f"_s{i}") for i, f in enumerate(features)})
+    b1 = n_in * n_hidden
+    hidden = {}
+    for j in range(n_hidden):
+        h = w[b1 + j]
+        for i in range(n_in):
+            h = h + w[n_hidden * i + j] * F.col(zs[i])
+        hidden[hs[j]] = relu(h)
+    d = d.withColumns(hidden)
+    w2 = b1 + n_hidden
+    out = w[w2 + n_hidden]
+    for j in range(n_hidden):
+        out = out + w[w2 + j] * F.col(hs[j])
+    return d.withColumn(name, out).drop(*zs, *hs, *flat_model_names(n_in, n_hidden))

@@ -119,10 +119,13 @@ def model_columns(df: DataFrame) -> DataFrame:
 
 
 def first_failed_rule(features=FEATURES, target: str = TARGET, key: str = DEVICE) -> Column:
-    """The first cleaning rule a parsed, calibrated reading fails, or NULL."""
+    """The first cleaning rule a parsed, calibrated reading fails, or NULL.
+
+    Needs ``_fault``, the fault flag taken on raw pressure before calibration.
+    """
     incomplete = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in (*features, target, key)])
     return (
-        F.when(fault_flag(), F.lit(RULE_FAULT))
+        F.when(F.col("_fault"), F.lit(RULE_FAULT))
         .when(incomplete, F.lit(RULE_INCOMPLETE))
         .when(~F.col(target).between(TARGET_MIN, TARGET_MAX), F.lit(RULE_OUT_OF_RANGE))
     )
@@ -142,8 +145,8 @@ def label_readings(raw: DataFrame, scaled: bool | None = None, with_copies: bool
     parsed = parsed_distinct(raw, with_copies)
     if scaled is None:
         scaled = needs_pressure_factor(parsed)
-    out = log_distance(calibrate_pressure(parsed, scaled))
-    return out.withColumn("rule", first_failed_rule()), scaled
+    out = log_distance(calibrate_pressure(parsed.withColumn("_fault", fault_flag()), scaled))
+    return out.withColumn("rule", first_failed_rule()).drop("_fault"), scaled
 
 
 CLEAN_COLUMNS = ("reading_id", DEVICE, "ts", *FEATURES, TARGET)

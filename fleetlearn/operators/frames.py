@@ -34,8 +34,10 @@ def decode_frames(frames: DataFrame, scale: float = 127.0, max_values: int = N_W
     is_status = t == 0
     is_model = t.isin(1, 2)
     n = F.when(is_model & (lc >= 4), uint_be(hxc, 2, 2).cast("int"))
+    # ``least`` skips NULLs, so the count is tested first.
     applied = (
-        F.when(t == 2, F.least(n, F.lit(max_values), lc - 4))
+        F.when(n.isNull(), F.lit(None).cast("int"))
+        .when(t == 2, F.least(n, F.lit(max_values), lc - 4))
         .when(t == 1, F.least(n, lc - 4))
     )
     error = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlearn.functions.histogram import bin_index, widened_bounds
-from fleetlearn.functions.model import score
+from fleetlearn.functions.model import add_prediction, flat_model_columns
 from fleetlearn.schema import DEVICE, FEATURES, TARGET
 
 # Most model rows that scoring broadcasts to every task; past it the join is left to the planner.
@@ -55,22 +55,25 @@ def attach_models(rows: DataFrame, models: DataFrame, max_models: int = MAX_BROA
     ``max_models``; each model is 89 weights plus 18 scaler values.
     """
     n = models.count()
-    side = F.broadcast(models) if n <= max_models else models
+    flat = models.select(
+        *[c for c in models.columns if c not in ("weights", "means", "scales")],
+        *flat_model_columns(F.col("weights"), F.col("means"), F.col("scales")),
+    )
+    side = F.broadcast(flat) if n <= max_models else flat
     return rows.join(side, how="inner")
 
 
-def predictions(rows: DataFrame, features=FEATURES) -> Column:
-    """The network's prediction for rows carrying weights, means and scales."""
-    return score([F.col(f) for f in features], F.col("means"), F.col("scales"), F.col("weights"))
+def with_predictions(rows: DataFrame, features=FEATURES) -> DataFrame:
+    """Add ``prediction`` to rows carrying a model (see ``attach_models``)."""
+    return add_prediction(rows, list(features))
 
 
 def score_readings(clean: DataFrame, models: DataFrame, keep=(DEVICE,)) -> DataFrame:
     """(run, reading_id, ..., exp_pl, prediction, residual) for every model and clean row."""
-    paired = attach_models(clean, models)
-    pred = predictions(paired)
-    return paired.select(
-        "run", "step", "reading_id", *keep, TARGET, pred.alias("prediction")
-    ).withColumn("residual", F.col("prediction") - F.col(TARGET))
+    paired = with_predictions(attach_models(clean, models))
+    return paired.select("run", "step", "reading_id", *keep, TARGET, "prediction").withColumn(
+        "residual", F.col("prediction") - F.col(TARGET)
+    )
 
 
 def r2_from(sse: Column, sst: Column, n: Column) -> Column:
@@ -258,6 +261,6 @@ def step_curve(clean: DataFrame, models: DataFrame) -> DataFrame:
     Rows meet models in a broadcast join and are aggregated at once, map-side,
     so the product of rows and versions is never shuffled.
     """
-    paired = attach_models(clean.select(*FEATURES, TARGET), models)
-    scored = paired.select("run", "step", TARGET, predictions(paired).alias("prediction"))
+    paired = with_predictions(attach_models(clean.select(*FEATURES, TARGET), models))
+    scored = paired.select("run", "step", TARGET, "prediction")
     return regression_metrics(scored, by=("run", "step"))
