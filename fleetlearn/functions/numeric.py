@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # An optional sign, digits with an optional fraction (or a fraction alone),
 # and an optional exponent. Anything else (NaN, inf, 1d, hex, n/a) is rejected.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The same, with surrounding white space allowed and the number captured.
+PADDED_DECIMAL = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
 def trimmed(col: Column) -> Column:
@@ -21,8 +23,8 @@ def parse_decimal(col: Column) -> Column:
     A guard pattern runs before the cast, because Spark's cast also accepts
     forms such as ``1d`` or ``NaN``. Values that overflow to infinity are NULL.
     """
-    text = trimmed(col.cast("string"))
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    # One regular-expression pass: a non-match extracts '' and casts to NULL.
+    value = F.regexp_extract(col.cast("string"), PADDED_DECIMAL, 1).try_cast("double")
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 

@@ -131,9 +131,21 @@ def first_failed_rule(features=FEATURES, target: str = TARGET, key: str = DEVICE
     )
 
 
-def parsed_distinct(raw: DataFrame, with_copies: bool = False) -> DataFrame:
-    """Distinct readings with every measurement parsed and model columns added."""
-    return model_columns(parse_numeric_text(distinct_readings(raw, with_copies=with_copies), count_bad=False))
+def parsed_distinct(raw: DataFrame, with_copies: bool = False, key: str = "reading_id") -> DataFrame:
+    """Distinct readings with every measurement parsed and model columns added.
+
+    Parsing happens inside the de-duplicating aggregation (before the shuffle),
+    so every value is parsed once and later rules read plain columns.
+    """
+    text = set(TEXT_MEASUREMENTS)
+    aggs = [
+        F.first(as_double(raw, c) if c in text else F.col(c)).alias(c)
+        for c in raw.columns
+        if c != key
+    ]
+    if with_copies:
+        aggs.append(F.count(F.lit(1)).alias("copies"))
+    return model_columns(raw.groupBy(key).agg(*aggs))
 
 
 def label_readings(raw: DataFrame, scaled: bool | None = None, with_copies: bool = False) -> tuple[DataFrame, bool]:

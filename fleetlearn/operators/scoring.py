@@ -9,10 +9,6 @@ from fleetlearn.functions.histogram import bin_index, widened_bounds
 from fleetlearn.functions.model import add_prediction, flat_model_columns
 from fleetlearn.schema import DEVICE, FEATURES, TARGET
 
-# Most model rows that scoring broadcasts to every task; past it the join is left to the planner.
-MAX_BROADCAST_MODELS = 100_000
-
-
 def scaler_table(scalers: DataFrame, features=FEATURES) -> DataFrame:
     """Per run, ``means`` and ``scales`` arrays in model order (NULL where a feature is missing)."""
     per = scalers.dropDuplicates(["run", "feature"]).groupBy("run").agg(
@@ -48,19 +44,19 @@ def scoring_models(versions: DataFrame, scalers: DataFrame, final_only: bool = T
     return chosen.join(complete_scaler(scaler_table(scalers)), on="run", how="inner")
 
 
-def attach_models(rows: DataFrame, models: DataFrame, max_models: int = MAX_BROADCAST_MODELS) -> DataFrame:
+def attach_models(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Pair every row with every model (each reading is scored by each model).
 
-    The model side is broadcast only after its row count is checked against
-    ``max_models``; each model is 89 weights plus 18 scaler values.
+    The model table has one row per run (or per version) of 107 numbers. No
+    broadcast is forced: Spark broadcasts it when its measured size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` (a nested-loop join streaming the
+    rows) and otherwise plans a partitioned product.
     """
-    n = models.count()
     flat = models.select(
         *[c for c in models.columns if c not in ("weights", "means", "scales")],
         *flat_model_columns(F.col("weights"), F.col("means"), F.col("scales")),
     )
-    side = F.broadcast(flat) if n <= max_models else flat
-    return rows.join(side, how="inner")
+    return rows.join(flat, how="inner")
 
 
 def with_predictions(rows: DataFrame, features=FEATURES) -> DataFrame:
