@@ -1 +1,116 @@
-"""Streaming jobs (filled in below)."""
+"""Streaming jobs over the readings and transmission tables.
+
+Each job reads its table as a file stream, runs until everything available is
+processed (``availableNow``), appends results exactly once to a Parquet table
+through its checkpoint, and returns that table. Passing the same ``out`` and
+``checkpoint`` again resumes where the previous run stopped.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetlearn.operators import clean, nn, split
+from fleetlearn.operators import training as tr
+from fleetlearn.plans.common import Tables
+from fleetlearn.schema import DEVICE, FEATURES
+from fleetlearn.session import scratch_path
+from fleetlearn.streaming.batches import training_batches_stream
+from fleetlearn.streaming.link_health import link_health_stream
+from fleetlearn.streaming.rounds import round_publisher
+from fleetlearn.streaming.scoring import clean_stream, score_stream
+from fleetlearn.streaming.sources import read_parquet_stream, run_to_parquet
+
+
+def _paths(spark: SparkSession, name: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
+    root = scratch_path(spark, name)
+    return out or os.path.join(root, "out"), checkpoint or os.path.join(root, "checkpoint")
+
+
+def _source(spark: SparkSession, base: str, table: str, source: str | None, max_files: int | None) -> DataFrame:
+    return read_parquet_stream(spark, source or os.path.join(base, f"{table}.parquet"), max_files)
+
+
+def stream_scoring(spark: SparkSession, base: str, run: int | None = None, out: str | None = None,
+                   checkpoint: str | None = None, source: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Score each clean reading as it arrives with a run's final model and scaler.
+
+    By default the lowest run id. Pressure is always scaled by 3.125 on a
+    stream; repeated uploads are scored once.
+    """
+    t = Tables(spark, base)
+    if run is None:
+        run = t.model_versions.agg(F.min("run")).first()[0]
+    model = t.model_versions.filter(F.col("run") == run).orderBy(F.desc("step")).first()
+    sc = {r["feature"]: (r["mean"], r["scale"]) for r in t.scalers.filter(F.col("run") == run).collect()}
+    means, scales = [sc[f][0] for f in FEATURES], [sc[f][1] for f in FEATURES]
+    out, checkpoint = _paths(spark, "stream_scoring", out, checkpoint)
+    scored = score_stream(clean_stream(_source(spark, base, "readings", source, max_files)), list(model["weights"]), means, scales)
+    run_to_parquet(scored, out, checkpoint)
+    return spark.read.parquet(out).select("reading_id", DEVICE, "ts", "prediction", "residual")
+
+
+def _health(spark: SparkSession, base: str, name: str, interval_s: float, out, checkpoint, source, max_files) -> DataFrame:
+    out, checkpoint = _paths(spark, name, out, checkpoint)
+    health = link_health_stream(_source(spark, base, "transmissions", source, max_files), interval_s)
+    run_to_parquet(health, out, checkpoint)
+    return spark.read.parquet(out)
+
+
+def stream_link_health(spark: SparkSession, base: str, out: str | None = None, checkpoint: str | None = None,
+                       source: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Running delivery counts and link state of every transmission, kept across micro-batches."""
+    h = _health(spark, base, "stream_link_health", 600.0, out, checkpoint, source, max_files)
+    return h.select("tx_id", "device_id", "ts", "prior_sent", "prior_acked", "state", "turned_poor")
+
+
+def stream_status_alerts(spark: SparkSession, base: str, interval_s: float = 600.0, out: str | None = None,
+                         checkpoint: str | None = None, source: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Status messages: when a device's link turns poor or the interval since its last message passed."""
+    h = _health(spark, base, "stream_status_alerts", interval_s, out, checkpoint, source, max_files)
+    return h.filter(F.col("alert").isNotNull()).select("tx_id", "device_id", "ts", "state", F.col("alert").alias("reason"))
+
+
+def stream_training_batches(spark: SparkSession, base: str, period_s: float = 613_440, capacity: int = 144,
+                            min_samples: int = 144, out: str | None = None, checkpoint: str | None = None,
+                            source: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Per device, a training batch of its latest buffered readings every 7.1 days once enough arrived."""
+    out, checkpoint = _paths(spark, "stream_training_batches", out, checkpoint)
+    rows = clean_stream(_source(spark, base, "readings", source, max_files))
+    run_to_parquet(training_batches_stream(rows, period_s, capacity, min_samples), out, checkpoint)
+    return spark.read.parquet(out)
+
+
+def stream_federated_rounds(spark: SparkSession, base: str, local_epochs: int = 3, seed: int = 42,
+                            out: str | None = None, checkpoint: str | None = None, source: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
+    """Train on streamed device batches and publish one global model version per round.
+
+    Readings stream into per-device training batches (as in
+    ``stream_training_batches``); each micro-batch of released batches is a
+    round whose averaged model is published exactly once. Features are the
+    clean readings standardized with a scaler fitted on all clean readings of
+    the table, with pressure always scaled as on the stream.
+    """
+    t = Tables(spark, base)
+    static = clean.clean_readings(t.readings, scaled=True)
+    means, scales = split.scaler_arrays(split.fit_scaler(static))
+    feats = tr.standardized_rows(static.withColumn("split", F.lit("train")), means, scales).select("reading_id", *tr.Z, "y")
+    mean_y = static.agg(F.avg("exp_pl")).first()[0] or 0.0
+    start = nn.glorot_init(seed, out_bias=mean_y).tolist()
+    store, checkpoint = _paths(spark, "stream_federated_rounds", out, checkpoint)
+    batches = training_batches_stream(clean_stream(_source(spark, base, "readings", source, max_files)))
+    q = (
+        batches.writeStream.foreachBatch(round_publisher(spark, feats, store, start, local_epochs, seed=seed))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    try:
+        return spark.read.parquet(store)
+    except Exception:
+        return spark.createDataFrame([], "version bigint, batch_id bigint, n_clients bigint, n_total bigint, weights array<double>")
