@@ -44,51 +44,42 @@ def predict(z: Sequence[Column], weights, n_in: int = N_IN, n_hidden: int = N_HI
     return out
 
 
-def flat_model_columns(weights: Column, means: Column, scales: Column, n_in: int = N_IN, n_hidden: int = N_HIDDEN) -> list[Column]:
-    """Model arrays as scalar columns ``_w{k}``, ``_m{i}``, ``_s{i}``.
+def folded_weights(weights: Column, means: Column, scales: Column, n_in: int = N_IN, n_hidden: int = N_HIDDEN) -> Column:
+    """The network with its scaler folded into the first layer, as one array.
 
-    Taken on the small model table before it meets the rows, so the per-row
-    expression reads plain columns and its generated code stays compact.
+    With z_i = (x_i - m_i) / s_i, the hidden pre-activation is
+    b1_j - sum_i W1[i, j] m_i / s_i + sum_i (W1[i, j] / s_i) x_i, so scoring raw
+    features needs only the folded weights. Computed once per model on the small
+    model table; the row side then reads one array column.
     """
-    n_w = n_in * n_hidden + 2 * n_hidden + 1
-    return (
-        [F.get(weights, k).alias(f"_w{k}") for k in range(n_w)]
-        + [F.get(means, i).alias(f"_m{i}") for i in range(n_in)]
-        + [F.get(scales, i).alias(f"_s{i}") for i in range(n_in)]
-    )
-
-
-def flat_model_names(n_in: int = N_IN, n_hidden: int = N_HIDDEN) -> list[str]:
-    n_w = n_in * n_hidden + 2 * n_hidden + 1
-    return [f"_w{k}" for k in range(n_w)] + [f"_m{i}" for i in range(n_in)] + [f"_s{i}" for i in range(n_in)]
-
+    b1 = n_in * n_hidden
+    k1 = [F.get(weights, n_hidden * i + j) / F.get(scales, i) for i in range(n_in) for j in range(n_hidden)]
+    kb = []
+    for j in range(n_hidden):
+        shift = F.get(weights, b1 + j)
+        for i in range(n_in):
+            shift = shift - F.get(weights, n_hidden * i + j) * F.get(means, i) / F.get(scales, i)
+        kb.append(shift)
+    rest = [F.get(weights, k) for k in range(b1 + n_hidden, b1 + 2 * n_hidden + 1)]
+    return F.array(*k1, *kb, *rest)
 
-def add_prediction(
-    df: DataFrame,
-    features: Sequence[str],
-    name: str = "prediction",
-    n_hidden: int = N_HIDDEN,
-) -> DataFrame:
-    """Add the network's prediction for raw ``features`` on rows carrying flat model columns.
 
-    Rows need the columns of ``flat_model_columns``. Standardized inputs and
-    hidden units are computed once each, then the output.
-    """
+def add_prediction(df: DataFrame, features: Sequence[str], folded: str = "_folded", name: str = "prediction",
+                   n_hidden: int = N_HIDDEN) -> DataFrame:
+    """Add the network's prediction for raw ``features`` from folded weights (see ``folded_weights``)."""
     n_in = len(features)
-    w = [F.col(f"_w{k}") for k in range(n_in * n_hidden + 2 * n_hidden + 1)]
-    zs = [f"_z{i}" for i in range(n_in)]
-    hs = [f"_h{j}" for j in range(n_hidden)]
-    d = df.withColumns({zs[i]: (F.col(f) - F.col(f"_m{i}")) / F.col(f"_s{i}") for i, f in enumerate(features)})
+    w = F.col(folded)
     b1 = n_in * n_hidden
+    hs = [f"_h{j}" for j in range(n_hidden)]
     hidden = {}
     for j in range(n_hidden):
-        h = w[b1 + j]
-        for i in range(n_in):
-            h = h + w[n_hidden * i + j] * F.col(zs[i])
+        h = F.get(w, b1 + j)
+        for i, f in enumerate(features):
+            h = h + F.get(w, n_hidden * i + j) * F.col(f)
         hidden[hs[j]] = relu(h)
-    d = d.withColumns(hidden)
+    d = df.withColumns(hidden)
     w2 = b1 + n_hidden
-    out = w[w2 + n_hidden]
+    out = F.get(w, w2 + n_hidden)
     for j in range(n_hidden):
-        out = out + w[w2 + j] * F.col(hs[j])
-    return d.withColumn(name, out).drop(*zs, *hs, *flat_model_names(n_in, n_hidden))
+        out = out + F.get(w, w2 + j) * F.col(hs[j])
+    return d.withColumn(name, out).drop(*hs, folded)

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlearn.functions.histogram import bin_index, widened_bounds
-from fleetlearn.functions.model import add_prediction, flat_model_columns
+from fleetlearn.functions.model import add_prediction, folded_weights
 from fleetlearn.schema import DEVICE, FEATURES, TARGET
 
+# Most model rows broadcast to every task (about 1 KB each).
+MAX_BROADCAST_MODELS = 20_000
+
 def scaler_table(scalers: DataFrame, features=FEATURES) -> DataFrame:
     """Per run, ``means`` and ``scales`` arrays in model order (NULL where a feature is missing)."""
     per = scalers.dropDuplicates(["run", "feature"]).groupBy("run").agg(
@@ -44,18 +47,21 @@ def scoring_models(versions: DataFrame, scalers: DataFrame, final_only: bool = T
     return chosen.join(complete_scaler(scaler_table(scalers)), on="run", how="inner")
 
 
-def attach_models(rows: DataFrame, models: DataFrame) -> DataFrame:
+def attach_models(rows: DataFrame, models: DataFrame, max_broadcast: int = MAX_BROADCAST_MODELS) -> DataFrame:
     """Pair every row with every model (each reading is scored by each model).
 
-    The model table has one row per run (or per version) of 107 numbers. No
-    broadcast is forced: Spark broadcasts it when its measured size is under
-    ``spark.sql.autoBroadcastJoinThreshold`` (a nested-loop join streaming the
-    rows) and otherwise plans a partitioned product.
+    The model table has one row per run (or per version): its weights with the
+    scaler folded in (89 numbers).
+    After its row count is checked against ``max_broadcast`` it is broadcast,
+    so the readings stream through a nested-loop join in all their partitions.
+    A larger model table is left to the planner (a partitioned product).
     """
     flat = models.select(
         *[c for c in models.columns if c not in ("weights", "means", "scales")],
-        *flat_model_columns(F.col("weights"), F.col("means"), F.col("scales")),
+        folded_weights(F.col("weights"), F.col("means"), F.col("scales")).alias("_folded"),
     )
+    if models.count() <= max_broadcast:
+        flat = F.broadcast(flat)
     return rows.join(flat, how="inner")
 
 
