@@ -5,26 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign, digits with an optional fraction (or a fraction alone),
-# and an optional exponent. Anything else (NaN, inf, 1d, hex, n/a) is rejected.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# The same, with surrounding white space allowed and the number captured.
-PADDED_DECIMAL = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
-
-
-def trimmed(col: Column) -> Column:
-    """Text with leading and trailing white space removed."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+# Characters a plain decimal can hold, plus the white space that may pad it.
+DECIMAL_CHARS = "0123456789+-.eE \t\n\x0b\f\r"
 
 
 def parse_decimal(col: Column) -> Column:
-    """Text to double: a plain decimal becomes its value, anything else NULL.
-
-    A guard pattern runs before the cast, because Spark's cast also accepts
-    forms such as ``1d`` or ``NaN``. Values that overflow to infinity are NULL.
+    """Text to double: a plain decimal, optionally padded with white space,
+    becomes its value; anything else is NULL.
+
+    Spark's cast also accepts forms such as ``1d``, ``NaN``, ``Infinity`` or hex
+    floats, and each of those needs a character outside ``DECIMAL_CHARS``, so a
+    character check before the cast (a cheap ``translate``, no regular
+    expression) leaves exactly the signed decimals with an optional exponent;
+    misplaced signs, dots or inner spaces fail the cast itself. Values that
+    overflow to infinity are NULL.
     """
-    # One regular-expression pass: a non-match extracts '' and casts to NULL.
-    value = F.regexp_extract(col.cast("string"), PADDED_DECIMAL, 1).try_cast("double")
+    text = col.cast("string")
+    value = F.when(F.translate(text, DECIMAL_CHARS, "") == "", text.try_cast("double"))
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 

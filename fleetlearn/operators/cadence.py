@@ -17,7 +17,7 @@ def downsample_slots(readings: DataFrame, devices: DataFrame, use_offsets: bool
     the offset is the device's ``slot_offset_s`` (0 for unregistered devices).
     A grouped min-by, so it aggregates map-side before the shuffle.
     """
-    d = clean.distinct_readings(readings).filter(F.col(DEVICE).isNotNull()).select("reading_id", DEVICE, "ts")
+    d = clean.distinct_readings(readings, ["reading_id", DEVICE, "ts"]).filter(F.col(DEVICE).isNotNull())
     if use_offsets:
         offs = devices.select(DEVICE, F.col("slot_offset_s").cast("bigint").alias("_off"))
         d = d.join(offs, on=DEVICE, how="left").withColumn("_off", F.coalesce("_off", F.lit(0)))
@@ -32,7 +32,7 @@ def downsample_slots(readings: DataFrame, devices: DataFrame, use_offsets: bool
 
 def reading_gaps(readings: DataFrame, min_gap_s: float = 3600.0, bucket_seconds: int = 86_400) -> DataFrame:
     """Consecutive readings of a device more than ``min_gap_s`` apart."""
-    d = clean.distinct_readings(readings).filter(F.col(DEVICE).isNotNull()).select("reading_id", DEVICE, "ts")
+    d = clean.distinct_readings(readings, ["reading_id", DEVICE, "ts"]).filter(F.col(DEVICE).isNotNull())
     r = running(d, [DEVICE], ["ts", "reading_id"], lags={"gap_start": F.col("ts")}, bucket=time_bucket("ts", bucket_seconds))
     gap = (F.unix_micros("ts") - F.unix_micros("gap_start")) / F.lit(1e6)
     return r.filter(F.col("gap_start").isNotNull() & (gap > min_gap_s)).select(
@@ -45,7 +45,7 @@ def sensor_fault_rate(readings: DataFrame) -> DataFrame:
 
     The rules do not depend on the pressure decision, so none is taken here.
     """
-    labelled, _ = clean.label_readings(readings, scaled=False)
+    labelled = clean.label_readings(readings, scaled=False)
     rule = F.col("rule")
     n = F.count(F.lit(1))
     return (

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlearn.functions.numeric import is_bad_text, parse_decimal
+from fleetlearn.operators.sequence import with_totals
 from fleetlearn.schema import (
     DEVICE,
     FAULT_FIELDS,
@@ -72,26 +73,39 @@ def drop_fault_signatures(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~fault_flag())
 
 
-def distinct_readings(raw: DataFrame, key: str = "reading_id", with_copies: bool = False) -> DataFrame:
-    """One row per reading id; repeated uploads are exact copies, so any copy.
+def distinct_readings(raw: DataFrame, cols=None, key: str = "reading_id", with_copies: bool = False) -> DataFrame:
+    """One row per reading id, over ``cols`` (default: every column).
 
-    With ``with_copies``, adds ``copies``: how many rows carried that id. Both
-    forms are one hash aggregation with a map-side partial step.
+    Repeated uploads are exact copies, so distinct rows over columns that
+    include the id are one row per id. Taking only the needed columns and only
+    grouping keys keeps the aggregation a hash aggregation with a map-side
+    partial step, and shuffles nothing the caller drops. With ``with_copies``,
+    adds ``copies``: how many rows carried that id.
     """
-    if not with_copies:
-        return raw.dropDuplicates([key])
-    others = [F.first(c).alias(c) for c in raw.columns if c != key]
-    return raw.groupBy(key).agg(*others, F.count(F.lit(1)).alias("copies")).select(*raw.columns, "copies")
+    cols = list(cols) if cols is not None else list(raw.columns)
+    if key not in cols:
+        cols.insert(0, key)
+    d = raw.select(*cols)
+    if with_copies:
+        return d.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return d.distinct()
 
 
-def needs_pressure_factor(parsed_distinct: DataFrame, threshold: float = PRESSURE_THRESHOLD) -> bool:
-    """Decide once for the whole column: is the mean non-fault raw pressure below the threshold?
+def pressure_decision(parsed_distinct: DataFrame, threshold: float = PRESSURE_THRESHOLD) -> DataFrame:
+    """One row, ``pressure_scaled``: is the mean raw pressure of non-fault readings
+    below the threshold? Exactly the threshold means no scaling.
 
-    Over distinct, parsed readings; fault rows do not vote. Exactly the
-    threshold means no scaling. One aggregate; a single number reaches the driver.
+    Over distinct, parsed readings; fault rows do not vote. A conditional mean
+    rather than a filter, so the plan under it stays identical to the rows it
+    is joined back to and Spark reuses one de-duplicating exchange for both.
     """
-    mean = parsed_distinct.filter(~fault_flag()).agg(F.avg("pressure")).first()[0]
-    return mean is not None and mean < threshold
+    vote = F.when(~fault_flag(), F.col("pressure"))
+    return parsed_distinct.agg(F.coalesce(F.avg(vote) < F.lit(threshold), F.lit(False)).alias("pressure_scaled"))
+
+
+def needs_pressure_factor(parsed_distinct: DataFrame, threshold: float = PRESSURE_THRESHOLD) -> bool:
+    """The pressure decision as a Python value (one aggregate; one value reaches the Spark driver)."""
+    return bool(pressure_decision(parsed_distinct, threshold).first()[0])
 
 
 def calibrate_pressure(df: DataFrame, scaled: bool, factor: float = PRESSURE_FACTOR) -> DataFrame:
@@ -131,34 +145,43 @@ def first_failed_rule(features=FEATURES, target: str = TARGET, key: str = DEVICE
     )
 
 
-def parsed_distinct(raw: DataFrame, with_copies: bool = False, key: str = "reading_id") -> DataFrame:
+def parsed_distinct(raw: DataFrame, with_copies: bool = False) -> DataFrame:
     """Distinct readings with every measurement parsed and model columns added.
 
-    Parsing happens inside the de-duplicating aggregation (before the shuffle),
-    so every value is parsed once and later rules read plain columns.
+    Text is parsed in a projection before the shuffle, so every value is
+    parsed once, in generated code, and later rules read plain columns.
+    Repeated uploads are exact copies, so de-duplicating on every column is
+    de-duplicating on the reading id; with only grouping keys (and a count)
+    the aggregation keeps fixed-width buffers and runs as a hash aggregation
+    with a map-side partial step. ``with_copies`` adds ``copies``: how many
+    uploaded rows carried the reading.
     """
     text = set(TEXT_MEASUREMENTS)
-    aggs = [
-        F.first(as_double(raw, c) if c in text else F.col(c)).alias(c)
-        for c in raw.columns
-        if c != key
-    ]
+    parsed = raw.select(*[as_double(raw, c).alias(c) if c in text else F.col(c) for c in raw.columns])
     if with_copies:
-        aggs.append(F.count(F.lit(1)).alias("copies"))
-    return model_columns(raw.groupBy(key).agg(*aggs))
+        distinct = parsed.groupBy(*parsed.columns).agg(F.count(F.lit(1)).alias("copies"))
+    else:
+        distinct = parsed.distinct()
+    return model_columns(distinct)
 
 
-def label_readings(raw: DataFrame, scaled: bool | None = None, with_copies: bool = False) -> tuple[DataFrame, bool]:
-    """Distinct, parsed, calibrated readings with the ``rule`` each one fails (NULL if clean).
+def label_readings(raw: DataFrame, scaled: bool | None = None, with_copies: bool = False) -> DataFrame:
+    """Distinct, parsed, calibrated readings with the ``rule`` each one fails (NULL if clean)
+    and the pressure decision ``pressure_scaled``.
 
-    ``scaled`` fixes the pressure decision (for streams and merges); by default it
-    is decided from the data. Returns the labelled rows and the decision.
+    ``scaled`` fixes the decision (for streams and merges). By default it is
+    decided from the whole column within the same plan: the one-row decision is
+    broadcast back to every reading, so the readings are read and shuffled once.
     """
     parsed = parsed_distinct(raw, with_copies)
+    flagged = parsed.withColumn("_fault", fault_flag())
     if scaled is None:
-        scaled = needs_pressure_factor(parsed)
-    out = log_distance(calibrate_pressure(parsed.withColumn("_fault", fault_flag()), scaled))
-    return out.withColumn("rule", first_failed_rule()).drop("_fault"), scaled
+        flagged = with_totals(flagged, pressure_decision(parsed))
+    else:
+        flagged = flagged.withColumn("pressure_scaled", F.lit(bool(scaled)))
+    factor = F.when(F.col("pressure_scaled"), F.lit(PRESSURE_FACTOR)).otherwise(F.lit(1.0))
+    out = log_distance(flagged.withColumn("pressure", F.col("pressure") * factor))
+    return out.withColumn("rule", first_failed_rule()).drop("_fault")
 
 
 CLEAN_COLUMNS = ("reading_id", DEVICE, "ts", *FEATURES, TARGET)
@@ -166,7 +189,7 @@ CLEAN_COLUMNS = ("reading_id", DEVICE, "ts", *FEATURES, TARGET)
 
 def clean_readings(raw: DataFrame, scaled: bool | None = None, extra=()) -> DataFrame:
     """The clean training table: one row per reading that passes every rule."""
-    labelled, _ = label_readings(raw, scaled)
+    labelled = label_readings(raw, scaled)
     return labelled.filter(F.col("rule").isNull()).select(*CLEAN_COLUMNS, *extra)
 
 
@@ -175,12 +198,16 @@ def quarantine(labelled: DataFrame) -> DataFrame:
     return labelled.filter(F.col("rule").isNotNull())
 
 
-def cleaning_audit(raw: DataFrame) -> DataFrame:
-    """One row of counts: raw, repeated, fault, incomplete, out-of-range and clean.
+def cleaning_audit(raw: DataFrame, threshold: float = PRESSURE_THRESHOLD) -> DataFrame:
+    """One row of counts: raw, repeated, fault, incomplete, out-of-range and clean,
+    with the pressure decision.
 
     raw_rows = duplicate_rows + fault_rows + incomplete_rows + out_of_range_rows + clean_rows.
+    No rule depends on the pressure factor (scaling keeps NULL as NULL), so the
+    decision's mean over non-fault readings is taken in the same aggregate and
+    the readings are read and shuffled once.
     """
-    labelled, scaled = label_readings(raw, with_copies=True)
+    labelled = label_readings(raw, scaled=False, with_copies=True)
     rule = F.col("rule")
     counts = labelled.agg(
         F.sum("copies").alias("raw_rows"),
@@ -189,6 +216,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         F.count_if(rule == RULE_INCOMPLETE).alias("incomplete_rows"),
         F.count_if(rule == RULE_OUT_OF_RANGE).alias("out_of_range_rows"),
         F.count_if(rule.isNull()).alias("clean_rows"),
+        F.avg(F.when(~rule.eqNullSafe(F.lit(RULE_FAULT)), F.col("pressure"))).alias("_mean_pressure"),
     )
     return counts.select(
         F.col("raw_rows").cast("bigint").alias("raw_rows"),
@@ -197,5 +225,5 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         "incomplete_rows",
         "out_of_range_rows",
         "clean_rows",
-        F.lit(scaled).alias("pressure_scaled"),
+        F.coalesce(F.col("_mean_pressure") < F.lit(threshold), F.lit(False)).alias("pressure_scaled"),
     )

@@ -160,8 +160,9 @@ def communication_budget(
         return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(c)) / F.lit(period_seconds)) * F.lit(period_seconds))
 
     r = (
-        readings.filter(F.col("dev_id").isNotNull())
-        .dropDuplicates(["reading_id"])
+        readings.select("reading_id", "dev_id", "ts")
+        .filter(F.col("dev_id").isNotNull())
+        .distinct()
         .groupBy(F.col("dev_id").alias("device_id"), period("ts").alias("period_start"))
         .agg(F.count(F.lit(1)).alias("readings"))
     )

@@ -65,10 +65,8 @@ SELECT * FROM p WHERE NOT (
 
 def calibrate_pressure(spark: SparkSession, base: str) -> DataFrame:
     """Pressure in hPa for every distinct reading, scaled by 3.125 when the column needs it."""
-    parsed = clean.parsed_distinct(Tables(spark, base).readings)
-    scaled = clean.needs_pressure_factor(parsed)
-    out = clean.calibrate_pressure(parsed, scaled)
-    return out.select("reading_id", F.col("pressure").alias("pressure_hpa"), F.lit(scaled).alias("scaled"))
+    labelled = clean.label_readings(Tables(spark, base).readings)
+    return labelled.select("reading_id", F.col("pressure").alias("pressure_hpa"), F.col("pressure_scaled").alias("scaled"))
 
 
 CALIBRATE_PRESSURE_SQL = f"""
@@ -85,7 +83,7 @@ def clean_readings(spark: SparkSession, base: str, out: str | None = None) -> Da
     """
     out = out or scratch_path(spark, "clean_readings")
     raw = Tables(spark, base).readings
-    labelled, _ = clean.label_readings(raw)
+    labelled = clean.label_readings(raw)
     labelled = labelled.select(*clean.CLEAN_COLUMNS, "received_at", "rule")
     # One pass over the input writes both outputs, split by rule.
     (
@@ -125,8 +123,9 @@ FROM labelled
 
 def dedupe_readings(spark: SparkSession, base: str) -> DataFrame:
     """One row per reading id, with how many times it was uploaded."""
-    d = clean.distinct_readings(Tables(spark, base).readings, with_copies=True)
-    return d.select("reading_id", DEVICE, "ts", "received_at", "exp_pl", "copies")
+    return clean.distinct_readings(
+        Tables(spark, base).readings, ["reading_id", DEVICE, "ts", "received_at", "exp_pl"], with_copies=True
+    )
 
 
 DEDUPE_READINGS_SQL = """
@@ -139,7 +138,7 @@ FROM readings GROUP BY reading_id
 def unknown_device_readings(spark: SparkSession, base: str) -> DataFrame:
     """Distinct readings whose device id is missing or not in the register, per id."""
     t = Tables(spark, base)
-    d = clean.distinct_readings(t.readings).select("reading_id", DEVICE, "ts")
+    d = clean.distinct_readings(t.readings, ["reading_id", DEVICE, "ts"])
     unknown = d.join(t.devices.select(DEVICE), on=DEVICE, how="left_anti")
     return unknown.groupBy(DEVICE).agg(
         F.count(F.lit(1)).alias("rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
@@ -156,7 +155,8 @@ GROUP BY dev_id
 
 def late_arrivals(spark: SparkSession, base: str, bound_s: float = 3600.0) -> DataFrame:
     """Per device: how late readings arrive, and how many exceed the lateness bound."""
-    d = clean.distinct_readings(Tables(spark, base).readings).filter(F.col(DEVICE).isNotNull())
+    d = clean.distinct_readings(Tables(spark, base).readings, ["reading_id", DEVICE, "ts", "received_at"])
+    d = d.filter(F.col(DEVICE).isNotNull())
     lag = (F.unix_micros("received_at") - F.unix_micros("ts")) / F.lit(1e6)
     return d.withColumn("_lag", lag).groupBy(DEVICE).agg(
         F.count(F.lit(1)).alias("rows"),

@@ -94,3 +94,44 @@ def test_local_training_lowers_client_loss(spark):
     for c, r in out.items():
         m = np.array([("ab"[i % 2] == c) and splits[i] == "train" for i in range(len(y))])
         assert nn.sse(np.array(r["weights"]), x[m], y[m]) < nn.sse(start, x[m], y[m])
+
+
+def test_device_accuracy_matches_numpy(spark):
+    from fleetlearn.plans.training import device_accuracy
+
+    df, x, y, splits = _rows(spark, n=200, devices=("a", "b", "c", "d"))
+    # Odd groups: a device with one test row (R squared undefined) and one
+    # whose test targets are all equal (SST is 0).
+    extra = [
+        (1001, "solo", "test", *[0.5] * 9, 70.0),
+        (1002, "flat", "test", *[0.1] * 9, 80.0),
+        (1003, "flat", "test", *[-0.2] * 9, 80.0),
+    ]
+    df = df.unionByName(spark.createDataFrame(extra, df.schema))
+    df = df.withColumn("split", F.when(F.col("reading_id") % 3 == 0, "test").otherwise(F.col("split")))
+    w = nn.glorot_init(5, out_bias=65.0)
+    got = {r["device_id"]: r for r in device_accuracy(df, w.tolist(), "test").collect()}
+
+    pdf = df.filter(F.col("split") == "test").toPandas()
+    pred = nn.predict(w, pdf[[f"z{i}" for i in range(9)]].to_numpy())
+    pdf["e"] = pred - pdf["y"]
+
+    def expect(part):
+        n, sse = len(part), float((part["e"] ** 2).sum())
+        sst = float(((part["y"] - part["y"].mean()) ** 2).sum())
+        r2 = None if n < 2 else (1.0 if sse == 0 else 0.0) if sst == 0 else 1 - sse / sst
+        return n, r2, (sse / n) ** 0.5
+
+    groups = {k: g for k, g in pdf.groupby("dev_id")}
+    groups[None] = pdf
+    assert set(got) == set(groups)
+    for k, part in groups.items():
+        n, r2, rmse = expect(part)
+        assert got[k]["n"] == n
+        assert got[k]["rmse"] == pytest.approx(rmse, rel=1e-9)
+        assert (got[k]["r2"] is None and r2 is None) or got[k]["r2"] == pytest.approx(r2, rel=1e-9, abs=1e-12)
+    assert got["solo"]["r2"] is None and got["flat"]["r2"] == 0.0
+    # The overall RMSE pools the device rows.
+    dev = [got[k] for k in got if k is not None]
+    pooled = (sum(r["n"] * r["rmse"] ** 2 for r in dev) / sum(r["n"] for r in dev)) ** 0.5
+    assert got[None]["rmse"] == pytest.approx(pooled, rel=1e-12)
