@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlearn.functions.histogram import bin_index, widened_bounds
 from fleetlearn.functions.model import add_prediction, folded_weights
-from fleetlearn.schema import DEVICE, FEATURES, TARGET
+from fleetlearn.schema import DEVICE, FEATURES, N_HIDDEN, TARGET
 
 # Most model rows broadcast to every task (about 1 KB each).
 MAX_BROADCAST_MODELS = 20_000
@@ -257,12 +259,116 @@ def approx_quantiles(clean: DataFrame, probs=(0.25, 0.5, 0.75, 0.95), key: str =
     return out.select(key, "rows", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def step_curve(clean: DataFrame, models: DataFrame) -> DataFrame:
-    """Per (run, step): n, MSE, RMSE and R squared of that version over the given rows.
+# Largest hidden-layer block (rows x models x hidden units) one task holds at once.
+CURVE_BLOCK_VALUES = 4_000_000
 
-    Rows meet models in a broadcast join and are aggregated at once, map-side,
-    so the product of rows and versions is never shuffled.
+
+def _curve_kernel(w1: np.ndarray, b1: np.ndarray, w2: np.ndarray, b2: np.ndarray, features, target: str):
+    """Per-partition sums for many models at once: rows x models as matrix products.
+
+    ``w1`` is (inputs, models * hidden) with each model's block of columns side
+    by side, ``b1`` (models * hidden), ``w2`` (models, hidden), ``b2`` (models).
+    Accumulates over the partition's Arrow batches and yields one row per model:
+    n, SSE, SAE, and the sum, centered sum of squares, minimum and maximum of the target.
+    """
+    n_models, n_hidden = w2.shape
+    cols = list(features)
+
+    def kernel(batches):
+        n, sum_y, m2_y = 0, 0.0, 0.0
+        lo_y, hi_y = np.inf, -np.inf
+        sse = np.zeros(n_models)
+        sae = np.zeros(n_models)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = pdf[cols].to_numpy(dtype=float)
+            y = pdf[target].to_numpy(dtype=float)
+            step = max(1, CURVE_BLOCK_VALUES // (len(y) * n_hidden))
+            for lo in range(0, n_models, step):
+                hi = min(n_models, lo + step)
+                cut = slice(lo * n_hidden, hi * n_hidden)
+                h = np.maximum(x @ w1[:, cut] + b1[cut], 0.0).reshape(len(y), hi - lo, n_hidden)
+                e = np.einsum("nmj,mj->nm", h, w2[lo:hi]) + b2[lo:hi] - y[:, None]
+                sse[lo:hi] += (e * e).sum(axis=0)
+                sae[lo:hi] += np.abs(e).sum(axis=0)
+            # Chan's merge of the batch's mean and centered sum of squares.
+            nb, mb = len(y), float(y.mean())
+            m2b = float(((y - mb) ** 2).sum())
+            mean = sum_y / n if n else 0.0
+            m2_y += m2b + (mb - mean) ** 2 * n * nb / (n + nb)
+            n += nb
+            sum_y += float(y.sum())
+            lo_y, hi_y = min(lo_y, float(y.min())), max(hi_y, float(y.max()))
+        if n:
+            yield pd.DataFrame(
+                {
+                    # NaN travels as a flag: Arrow reads a pandas NaN as NULL.
+                    "_m": np.arange(n_models, dtype=np.int32), "n": n, "nan": np.isnan(sse),
+                    "sse": np.nan_to_num(sse, nan=0.0), "sae": np.nan_to_num(sae, nan=0.0),
+                    "sum_y": sum_y, "m2_y": m2_y, "min_y": lo_y, "max_y": hi_y,
+                }
+            )
+
+    return kernel
+
+
+def step_curve(clean: DataFrame, models: DataFrame, features=FEATURES, max_models: int = MAX_BROADCAST_MODELS) -> DataFrame:
+    """Per (run, step): n, R squared, RMSE, MAE and MSE of that version over the given rows.
+
+    Every row is scored by every model version. The version table is
+    size-checked (at most ``max_models`` rows, about 1 KB each) and its folded
+    weights go to every task; each task multiplies its rows by all versions in
+    blocks (a matrix product instead of one joined row per pair) and emits one
+    partial row per version, which Spark sums per version. So the product of
+    rows and versions is neither materialized nor shuffled. A larger version
+    table is scored as a partitioned product of rows and versions.
+    Rows need all features and the target (clean rows have them).
     """
-    paired = with_predictions(attach_models(clean.select(*FEATURES, TARGET), models))
-    scored = paired.select("run", "step", TARGET, "prediction")
-    return regression_metrics(scored, by=("run", "step"))
+    flat = models.select("run", "step", folded_weights(F.col("weights"), F.col("means"), F.col("scales")).alias("w"))
+    chosen = flat.limit(max_models + 1).collect()
+    if len(chosen) > max_models:
+        paired = with_predictions(attach_models(clean.select(*features, TARGET), models, max_broadcast=0))
+        return regression_metrics(paired.select("run", "step", TARGET, "prediction"), by=("run", "step"))
+    spark = clean.sparkSession
+    keys = spark.createDataFrame(
+        [(i, r["run"], r["step"], r["w"] is not None and all(v is not None for v in r["w"])) for i, r in enumerate(chosen)],
+        "_m int, run bigint, step int, _valid boolean",
+    )
+    n_in = len(features)
+    b1_at, w2_at = n_in * N_HIDDEN, n_in * N_HIDDEN + N_HIDDEN
+    w = np.array([[np.nan if v is None else v for v in r["w"]] if r["w"] is not None else [np.nan] * (w2_at + N_HIDDEN + 1)
+                  for r in chosen], dtype=float).reshape(len(chosen), -1)
+    w1 = w[:, :b1_at].reshape(len(chosen), n_in, N_HIDDEN).transpose(1, 0, 2).reshape(n_in, -1)
+    kernel = _curve_kernel(w1, w[:, b1_at:w2_at].reshape(-1), w[:, w2_at:w2_at + N_HIDDEN], w[:, w2_at + N_HIDDEN], features, TARGET)
+    partial = clean.select(*features, TARGET).mapInPandas(
+        kernel, "_m int, n bigint, nan boolean, sse double, sae double, sum_y double, m2_y double, min_y double, max_y double"
+    )
+    # Merge the per-partition target statistics: SST = sum(m2 + sum_y^2 / n) - S^2 / N,
+    # exactly 0 for a constant target.
+    sums = partial.groupBy("_m").agg(
+        F.sum("n").alias("n"),
+        F.bool_or("nan").alias("_nan"),
+        F.sum("sse").alias("sse"),
+        F.sum("sae").alias("sae"),
+        F.sum("sum_y").alias("_s"),
+        F.sum(F.col("m2_y") + F.col("sum_y") * F.col("sum_y") / F.col("n")).alias("_q"),
+        F.min("min_y").alias("_lo"),
+        F.max("max_y").alias("_hi"),
+    )
+    out = sums.join(F.broadcast(keys), on="_m", how="inner")
+    valid = F.col("_valid")
+    nan = F.lit(float("nan"))
+    sse = F.when(valid, F.when(F.col("_nan"), nan).otherwise(F.col("sse")))
+    sae = F.when(valid, F.when(F.col("_nan"), nan).otherwise(F.col("sae")))
+    spread = F.greatest(F.col("_q") - F.col("_s") * F.col("_s") / F.col("n"), F.lit(0.0))
+    sst = F.when(F.col("_lo") == F.col("_hi"), F.lit(0.0)).otherwise(spread)
+    return out.select(
+        "run",
+        "step",
+        "n",
+        r2_from(sse, sst, F.col("n")).alias("r2"),
+        F.sqrt(sse / F.col("n")).alias("rmse"),
+        (sae / F.col("n")).alias("mae"),
+        (sse / F.col("n")).alias("mse"),
+    )
