@@ -118,45 +118,35 @@ def device_metrics(scored: DataFrame, key: str = DEVICE, by=("run",)) -> DataFra
     """Per group and device: n, R squared with the device's own mean, RMSE.
 
     Adds one row per group with the key NULL: global R squared and pooled RMSE
-    = sqrt(sum SSE / sum n). The global row is merged from the device rows
-    (parallel variance merge), so the scored rows are read once.
+    = sqrt(sum SSE / sum n). Both levels come from one aggregation over two
+    grouping sets, so the scored rows are computed and read once, and each
+    level's R squared uses that level's own mean.
     """
-    dev = scored.groupBy(*by, key).agg(*error_stats(F.col(TARGET), F.col("prediction")))
-    per_device = dev.select(
+    by = list(by)
+    stats = scored.groupingSets([[*by, key], by], *by, key).agg(*error_stats(F.col(TARGET), F.col("prediction")))
+    return stats.select(
         *by,
         key,
         "n",
         r2_from(F.col("sse"), F.col("sst"), F.col("n")).alias("r2"),
         F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
     )
-    tot = dev.groupBy(*by).agg(
-        F.sum("n").alias("n"),
-        F.sum("sse").alias("sse"),
-        (F.sum(F.col("n") * F.col("mean_y")) / F.sum("n")).alias("mean_all"),
-    )
-    spread = (
-        dev.join(tot.select(*by, "mean_all"), on=list(by), how="inner")
-        .groupBy(*by)
-        .agg(F.sum(F.col("sst") + F.col("n") * (F.col("mean_y") - F.col("mean_all")) ** 2).alias("sst_all"))
-    )
-    tot = tot.join(spread, on=list(by), how="inner")
-    sst = F.col("sst_all")
-    overall = tot.select(
-        *by,
-        F.lit(None).cast("string").alias(key),
-        F.col("n"),
-        r2_from(F.col("sse"), sst, F.col("n")).alias("r2"),
-        F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
-    )
-    return per_device.unionByName(overall)
 
 
 def compare_device_metrics(metrics: DataFrame, run_a: int, run_b: int, key: str = DEVICE) -> DataFrame:
     """Two runs side by side per device, plus a row (key NULL) of plain mean R squared."""
-    dev = metrics.filter(F.col(key).isNotNull())
-    a = dev.filter(F.col("run") == run_a).select(key, F.col("n").alias("n_a"), F.col("r2").alias("r2_a"), F.col("rmse").alias("rmse_a"))
-    b = dev.filter(F.col("run") == run_b).select(key, F.col("n").alias("n_b"), F.col("r2").alias("r2_b"), F.col("rmse").alias("rmse_b"))
-    both = a.join(b, on=key, how="full")
+    dev = metrics.filter(F.col(key).isNotNull() & F.col("run").isin(run_a, run_b))
+
+    def pick(run, c: str) -> Column:
+        return F.max(F.when(F.col("run") == F.lit(run), F.col(c)))
+
+    # One aggregation lays the two runs side by side (a device seen by one run
+    # only gets NULLs for the other), and every later branch reads this one
+    # subtree, so Spark computes it once.
+    both = dev.groupBy(key).agg(
+        pick(run_a, "n").alias("n_a"), pick(run_a, "r2").alias("r2_a"), pick(run_a, "rmse").alias("rmse_a"),
+        pick(run_b, "n").alias("n_b"), pick(run_b, "r2").alias("r2_b"), pick(run_b, "rmse").alias("rmse_b"),
+    )
     rows = both.select(
         key,
         F.coalesce("n_a", "n_b").alias("n"),
