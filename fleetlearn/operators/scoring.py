@@ -321,6 +321,8 @@ def step_curve(clean: DataFrame, models: DataFrame, features=FEATURES, max_model
         paired = with_predictions(attach_models(clean.select(*features, TARGET), models, max_broadcast=0))
         return regression_metrics(paired.select("run", "step", TARGET, "prediction"), by=("run", "step"))
     spark = clean.sparkSession
+    if not chosen:
+        return spark.createDataFrame([], "run bigint, step int, n bigint, r2 double, rmse double, mae double, mse double")
     keys = spark.createDataFrame(
         [(i, r["run"], r["step"], r["w"] is not None and all(v is not None for v in r["w"])) for i, r in enumerate(chosen)],
         "_m int, run bigint, step int, _valid boolean",

@@ -63,3 +63,8 @@ def test_block_scoring_single_row_and_empty(spark):
     one = _by_key(scoring.step_curve(_rows(spark, 1), models))
     assert all(r["n"] == 1 and r["r2"] is None for r in one.values())
     assert scoring.step_curve(_rows(spark, 1).limit(0), models).count() == 0
+
+
+def test_block_scoring_without_versions(spark):
+    empty = _models(spark, odd=False).limit(0)
+    assert scoring.step_curve(_rows(spark, 10), empty).count() == 0
