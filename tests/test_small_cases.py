@@ -1,6 +1,9 @@
 """Small hand-built cases with worked answers, including odd rows."""
 
 import datetime as dt
+import math
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +23,29 @@ def test_parse_decimal(spark):
     assert got == [1.5, 1000.0, None, None, None, None, None, None, -0.5, None, None, 2.0]
 
 
+
+def _decimal_reference(text):
+    """A plain-Python statement of the accepted grammar: a signed decimal with an
+    optional exponent, padded by ASCII white space; non-finite values are NULL."""
+    if text is None:
+        return None
+    pad = "[ \t\n\x0b\f\r]*"
+    m = re.fullmatch(pad + r"([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)" + pad, text)
+    if not m:
+        return None
+    value = float(m.group(1))
+    return value if math.isfinite(value) else None
+
+
+def test_parse_decimal_matches_grammar_on_generated_text(spark):
+    rnd = random.Random(7)
+    pieces = list("0123456789+-.eE \t\nxdfDFpnaiIN_,") + ["Infinity", "NaN", "1e999", "0x1p3", "inf"]
+    texts = {"".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 6))) for _ in range(20000)}
+    rows = [(t,) for t in sorted(texts)] + [(None,)]
+    got = spark.createDataFrame(rows, "t string").select("t", parse_decimal(F.col("t")).alias("v")).collect()
+    bad = [(r["t"], r["v"], _decimal_reference(r["t"])) for r in got if r["v"] != _decimal_reference(r["t"])]
+    assert not bad, bad[:10]
+
 def test_fault_signature_with_null_is_kept(spark):
     df = spark.createDataFrame([(None, 0.0, 0.0, 508.9, 0.0), (0.0, 0.0, 0.0, 508.9, 0.0)], "co2 double, humidity double, temperature double, pressure double, pm25 double")
     assert clean.drop_fault_signatures(df).count() == 1
