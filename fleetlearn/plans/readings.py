@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlearn.operators import cadence, clean, scoring, split
 from fleetlearn.operators.link import communication_budget as budget_op
