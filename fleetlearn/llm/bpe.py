@@ -6,6 +6,7 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -118,6 +119,12 @@ class BytePairCodec:
         return b"".join(map(self._bytes.__getitem__, ids.tolist()))
 
 
+@lru_cache(maxsize=1)
+def _codec(path: str) -> BytePairCodec:
+    """One codec for all tasks of a Python worker, with the words it has met."""
+    return BytePairCodec.from_file(path)
+
+
 def encode_documents(docs: DataFrame, ranks: str = "byte_bpe_50k.tiktoken", folder: str | None = None, decode: bool = False) -> DataFrame:
     """``(doc_id, ids)`` for every document; ``decode`` adds ``decoded``, the bytes that the ids stand for.
 
@@ -127,7 +134,7 @@ def encode_documents(docs: DataFrame, ranks: str = "byte_bpe_50k.tiktoken", fold
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = BytePairCodec.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], ranks))
+        codec = _codec(os.path.join(folder or os.environ["TOKENIZER_DIR"], ranks))
         for batch in batches:
             found = list(codec.encode([x or "" for x in batch.column("text").to_pylist()]))
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)

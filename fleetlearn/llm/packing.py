@@ -6,6 +6,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from fleetlearn.llm.common import text_bytes, written
 #: Groups in which pieces of one length are numbered, so that no length is ranked in one task.
 BUCKETS = 256
 #: Words whose ids a task remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
@@ -50,8 +51,8 @@ class WordTokenizer:
         split = {}
         for word in words:
             text = word.decode()
-            # Beyond ASCII, normal forms and case rules are the tokenizer's own matter unless plain letters.
-            split[word] = _PARTS.findall(text.lower()) if text.isascii() or (text.isalpha() and max(text) < "ƀ") else None
+            # Beyond the first Latin blocks, normal forms and case rules are the tokenizer's own matter.
+            split[word] = _PARTS.findall(text.lower()) if max(text) < "ƀ" and "İ" not in text else None
         new = [p for p in dict.fromkeys(p for parts in split.values() if parts for p in parts) if p not in self._known]
         if new:
             ids = self._encode(" ".join(new))
@@ -75,6 +76,12 @@ class WordTokenizer:
         return b"".join(map(self._words.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def _word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, with the words it has met."""
+    return WordTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, capacity: int = 2048, separator: int = 0, tokenizer: str = "word_bpe_49k.json", folder: str | None = None) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32, spread)``: each document's ids, cut at ``capacity``.
 
@@ -85,7 +92,7 @@ def token_pieces(docs: DataFrame, capacity: int = 2048, separator: int = 0, toke
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], tokenizer))
+        encoder = _word_tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], tokenizer))
         end, turn = np.array([separator], dtype="<u4").tobytes(), 0
         for batch in batches:
             rows, made = [], []
