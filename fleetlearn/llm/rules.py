@@ -80,7 +80,7 @@ def filter_documents(docs: DataFrame, min_words: int = 50, max_repeat: float = 0
     base rules with fewer than ``min_words`` words or more than a share
     ``max_repeat`` of them in repeated three-word windows. Otherwise it is kept
     unless line cleaning takes more than a share ``max_loss`` of its characters
-    (``lost``). A null text counts as empty and stays null.
+    (``lost``). A null text counts as empty.
     """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
