@@ -170,19 +170,20 @@ def compare_device_metrics(metrics: DataFrame, run_a: int, run_b: int, key: str
     return rows.unionByName(means)
 
 
-def equal_width_histogram(df: DataFrame, value: str, by, bins: int) -> DataFrame:
+def equal_width_histogram(df: DataFrame, value: str, by, bins: int, few_groups: bool = False) -> DataFrame:
     """Equal-width histogram of ``value`` per group over the group's own range.
 
     Empty bins are included with count 0; the maximum goes in the last bin.
     Bounds come from one aggregate, bins from a second one; both are grouped
-    aggregations with map-side partial steps.
+    aggregations with map-side partial steps. ``few_groups`` says that the
+    groups are few however large the data, so their bounds are broadcast.
     """
     by = list(by)
     bounds = df.groupBy(*by).agg(F.min(value).alias("_lo0"), F.max(value).alias("_hi0"), F.avg(value).alias("_mean"))
     lo, hi = widened_bounds(F.col("_lo0"), F.col("_hi0"))
     bounds = bounds.withColumns({"_lo": lo, "_hi": hi})
     counts = (
-        df.join(bounds, on=by, how="inner")
+        df.join(F.broadcast(bounds) if few_groups else bounds, on=by, how="inner")
         .withColumn("bin", bin_index(F.col(value), F.col("_lo"), F.col("_hi"), bins))
         .groupBy(*by, "bin")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -207,7 +208,7 @@ def device_target_histogram(clean: DataFrame, bins: int = 50, key: str = DEVICE)
 
 def residual_histogram(scored: DataFrame, bins: int = 80) -> DataFrame:
     """Histogram of prediction minus actual per run, with the run's mean residual."""
-    h = equal_width_histogram(scored, "residual", ["run"], bins)
+    h = equal_width_histogram(scored, "residual", ["run"], bins, few_groups=True)
     return h.withColumnRenamed("mean", "mean_residual")
 
 
@@ -220,7 +221,8 @@ def prediction_grid(scored: DataFrame, bins: int = 50) -> DataFrame:
         (F.least(F.min(TARGET), F.min("prediction")) - 2.0).alias("_lo"),
         (F.greatest(F.max(TARGET), F.max("prediction")) + 2.0).alias("_hi"),
     )
-    d = scored.join(lim, on="run", how="inner")
+    # One row per run, and runs are few: the rows stay where they are.
+    d = scored.join(F.broadcast(lim), on="run", how="inner")
     return d.groupBy(
         "run",
         bin_index(F.col(TARGET), F.col("_lo"), F.col("_hi"), bins).alias("actual_bin"),

@@ -1,5 +1,7 @@
 """The training kernel and its Spark orchestration against plain NumPy loops."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -36,9 +38,9 @@ def _adam_epochs(w, x, y, epochs, seed_parts, batch=512, lr=0.01, opt=None):
 
 def test_central_one_shard_is_plain_adam(spark):
     df, x, y, splits = _rows(spark)
-    cfg = tr.TrainConfig(epochs=3, batch=32, seed=7)
+    cfg = tr.TrainConfig(epochs=3, batch=32, seed=7, shards=1)
     start = nn.glorot_init(7, out_bias=float(np.mean(y))).tolist()
-    hist = tr.central_epochs(tr.central_data(df, cfg, 240), start, cfg)
+    hist = tr.central_epochs(tr.central_data(df, cfg), start, cfg)
     train = np.array([s == "train" for s in splits])
     xt, yt = x[train], y[train]
     w = np.array(start)
@@ -53,7 +55,7 @@ def test_central_one_shard_is_plain_adam(spark):
 def test_federated_rounds_match_serial_loop(spark):
     df, x, y, splits = _rows(spark)
     clients = spark.createDataFrame([("a",), ("b",), ("c",)], "client string")
-    cfg = tr.TrainConfig(batch=16, seed=3)
+    cfg = tr.TrainConfig(batch=16, seed=3, shards=1)
     fd = tr.federated_data(df, clients, cfg)
     start = nn.glorot_init(3, out_bias=float(np.mean(y))).tolist()
     hist = tr.federated_rounds(fd, start, cfg, rounds=2, local_epochs=(2,))
@@ -76,13 +78,13 @@ def test_federated_rounds_match_serial_loop(spark):
     assert hist[0][-1]["val_loss"] == pytest.approx(nn.sse(w, x[val], y[val]) / val.sum())
 
 
-def test_large_client_is_sharded_and_reported(spark):
+def test_client_shards_average_to_one_update(spark):
     df, _, _, _ = _rows(spark, n=400, devices=("hot",))
     clients = spark.createDataFrame([("hot",)], "client string")
-    cfg = tr.TrainConfig(batch=16, seed=1, rows_per_task=50)
+    cfg = tr.TrainConfig(batch=16, seed=1, shards=7)
     fd = tr.federated_data(df, clients, cfg)
     out = tr.train_local_updates(fd, nn.glorot_init(1, out_bias=60.0).tolist(), cfg, 1, 1).first()
-    assert out["n"] == 320 and out["shards"] == 7 and len(out["weights"]) == N_WEIGHTS
+    assert out["n"] == 320 and len(out["weights"]) == N_WEIGHTS
 
 
 def test_local_training_lowers_client_loss(spark):
@@ -135,3 +137,15 @@ def test_device_accuracy_matches_numpy(spark):
     dev = [got[k] for k in got if k is not None]
     pooled = (sum(r["n"] * r["rmse"] ** 2 for r in dev) / sum(r["n"] for r in dev)) ** 0.5
     assert got[None]["rmse"] == pytest.approx(pooled, rel=1e-12)
+
+
+def test_interrupted_federated_run_resumes_to_the_same_result(spark, data_dir, tmp_dir):
+    from fleetlearn.plans.training import train_federated
+
+    base = os.path.join(data_dir, "sf0.001")
+    run = lambda rounds, store: [(r["round"], r["val_loss"], *r["weights"]) for r in train_federated(spark, base, rounds, store=os.path.join(tmp_dir, store)).collect()]
+    whole, part = run(4, "whole"), run(2, "parts")
+    assert np.allclose(part, whole[:2], rtol=1e-9)
+    resumed = run(4, "parts")
+    assert np.allclose(resumed, whole, rtol=1e-9)
+    assert run(4, "parts") == resumed and run(1, "parts") == resumed[:1]
