@@ -13,16 +13,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlearn.operators import clean, nn, split
 from fleetlearn.operators import training as tr
 from fleetlearn.plans.common import Tables
 from fleetlearn.schema import DEVICE, FEATURES
 from fleetlearn.session import scratch_path
 from fleetlearn.streaming.batches import training_batches_stream
 from fleetlearn.streaming.link_health import link_health_stream
-from fleetlearn.streaming.rounds import round_publisher
+from fleetlearn.streaming.rounds import VERSION_SCHEMA, round_publisher, stored_versions
 from fleetlearn.streaming.scoring import clean_stream, score_stream
-from fleetlearn.streaming.sources import read_parquet_stream, run_to_parquet
+from fleetlearn.streaming.sources import read_parquet_stream, run_to_parquet, store_once
 
 
 def _paths(spark: SparkSession, name: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -49,8 +48,14 @@ def stream_scoring(spark: SparkSession, base: str, run: int | None = None, out:
     means, scales = [sc[f][0] for f in FEATURES], [sc[f][1] for f in FEATURES]
     out, checkpoint = _paths(spark, "stream_scoring", out, checkpoint)
     scored = score_stream(clean_stream(_source(spark, base, "readings", source, max_files)), list(model["weights"]), means, scales)
-    run_to_parquet(scored, out, checkpoint)
-    return spark.read.parquet(out).select("reading_id", DEVICE, "ts", "prediction", "residual")
+    return store_once(scored, out, checkpoint).select("reading_id", DEVICE, "ts", "prediction", "residual")
+
+
+def _clean_rows(spark: SparkSession, base: str, out: str, checkpoint: str, source: str | None, max_files: int | None) -> DataFrame:
+    """Clean readings, stored once each beside ``out``, as a stream of their own."""
+    rows = clean_stream(_source(spark, base, "readings", source, max_files))
+    table = store_once(rows, f"{out}_readings", f"{checkpoint}_readings")
+    return read_parquet_stream(spark, f"{out}_readings", schema=table.schema)
 
 
 def _health(spark: SparkSession, base: str, name: str, interval_s: float, out, checkpoint, source, max_files) -> DataFrame:
@@ -79,7 +84,7 @@ def stream_training_batches(spark: SparkSession, base: str, period_s: float = 61
                             source: str | None = None, max_files: int | None = None) -> DataFrame:
     """Per device, a training batch of its latest buffered readings every 7.1 days once enough arrived."""
     out, checkpoint = _paths(spark, "stream_training_batches", out, checkpoint)
-    rows = clean_stream(_source(spark, base, "readings", source, max_files))
+    rows = _clean_rows(spark, base, out, checkpoint, source, max_files)
     run_to_parquet(training_batches_stream(rows, period_s, capacity, min_samples), out, checkpoint)
     return spark.read.parquet(out)
 
@@ -90,27 +95,23 @@ def stream_federated_rounds(spark: SparkSession, base: str, local_epochs: int =
     """Train on streamed device batches and publish one global model version per round.
 
     Readings stream into per-device training batches (as in
-    ``stream_training_batches``); each micro-batch of released batches is a
-    round whose averaged model is published exactly once. Features are the
-    clean readings standardized with a scaler fitted on all clean readings of
-    the table, with pressure always scaled as on the stream.
+    ``stream_training_batches``). A round covers the batches released in one
+    period of 7.1 days; rounds are trained in order of time. Training starts
+    from the first version of the lowest federated run and uses its scaler.
     """
     t = Tables(spark, base)
-    static = clean.clean_readings(t.readings, scaled=True)
-    means, scales = split.scaler_arrays(split.fit_scaler(static))
-    feats = tr.standardized_rows(static.withColumn("split", F.lit("train")), means, scales).select("reading_id", *tr.Z, "y")
-    mean_y = static.agg(F.avg("exp_pl")).first()[0] or 0.0
-    start = nn.glorot_init(seed, out_bias=mean_y).tolist()
+    run = t.runs.filter(F.col("kind") == "federated").agg(F.min("run")).first()[0]
+    start = t.model_versions.filter((F.col("run") == run) & (F.col("step") == 0)).first()["weights"]
+    sc = {r["feature"]: (r["mean"], r["scale"]) for r in t.scalers.filter(F.col("run") == run).collect()}
     store, checkpoint = _paths(spark, "stream_federated_rounds", out, checkpoint)
-    batches = training_batches_stream(clean_stream(_source(spark, base, "readings", source, max_files)))
+    rows = _clean_rows(spark, base, store, checkpoint, source, max_files)
+    stored = spark.read.schema(rows.schema).parquet(f"{store}_readings").withColumn("split", F.lit("train"))
+    feats = tr.standardized_rows(stored, [sc[f][0] for f in FEATURES], [sc[f][1] for f in FEATURES]).select("reading_id", *tr.Z, "y")
     q = (
-        batches.writeStream.foreachBatch(round_publisher(spark, feats, store, start, local_epochs, seed=seed))
+        training_batches_stream(rows).writeStream.foreachBatch(round_publisher(spark, feats, store, list(start), local_epochs, seed=seed))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    try:
-        return spark.read.parquet(store)
-    except Exception:
-        return spark.createDataFrame([], "version bigint, batch_id bigint, n_clients bigint, n_total bigint, weights array<double>")
+    return spark.read.schema(VERSION_SCHEMA).parquet(store) if stored_versions(spark, store) is not None else spark.createDataFrame([], VERSION_SCHEMA)

@@ -1,11 +1,12 @@
 """Federated rounds driven by a stream of device training batches.
 
-Every micro-batch of released batches is one round: each device in it trains
-the current global model on the readings of its batch (grouped pandas task),
-the updates are averaged by sample count (a Spark aggregation), and the new
-global version is appended to a version table keyed by the micro-batch id. A
-replayed micro-batch finds its version already stored and publishes nothing,
-so each version is published exactly once.
+A round covers the batches whose trigger falls in one fixed period of time.
+Each device in it trains the current global model on the readings of its batch
+(grouped pandas task), the updates are averaged by sample count (a Spark
+aggregation), and the new global version is appended to a version table. Rounds
+are trained in order. A version is keyed by its round and micro-batch, so a
+replayed micro-batch publishes nothing again; a round that goes on in a later
+micro-batch gets a further version from the devices that follow.
 """
 
 from __future__ import annotations
@@ -21,35 +22,39 @@ from fleetlearn.operators.training import Z
 from fleetlearn.operators.updates import fedavg
 from fleetlearn.schema import DEVICE, N_WEIGHTS
 
-VERSION_SCHEMA = "version bigint, batch_id bigint, n_clients bigint, n_total bigint, weights array<double>"
+#: Seconds in a round, the time between two training batches of a device.
+ROUND_SECONDS = 613_440
+VERSION_SCHEMA = "version bigint, round bigint, batch_id bigint, n_clients bigint, n_total bigint, weights array<double>"
 
 
-def latest_version(spark: SparkSession, store: str):
+def stored_versions(spark: SparkSession, store: str) -> DataFrame | None:
+    """The version table, or None before the first version."""
     try:
-        rows = spark.read.parquet(store).orderBy(F.desc("version")).limit(1).collect()
+        return spark.read.parquet(store)
     except AnalysisException:
         return None
-    return rows[0] if rows else None
-
-
-def has_batch(spark: SparkSession, store: str, batch_id: int) -> bool:
-    try:
-        return spark.read.parquet(store).filter(F.col("batch_id") == batch_id).limit(1).count() > 0
-    except AnalysisException:
-        return False
 
 
 def round_publisher(spark: SparkSession, features: DataFrame, store: str, start: list[float],
                     local_epochs: int = 3, batch: int = 512, lr: float = 0.01, seed: int = 42):
-    """A ``foreachBatch`` function that trains, averages and publishes one version per micro-batch.
+    """A ``foreachBatch`` function that trains, averages and publishes one version per round.
 
     ``features`` holds standardized rows (reading_id, z0..z8, y) to train on.
     """
 
     def publish(batches: DataFrame, batch_id: int) -> None:
-        if has_batch(spark, store, batch_id):
-            return
-        latest = latest_version(spark, store)
+        due = batches.withColumn("round", F.floor(F.unix_timestamp("trigger_ts") / ROUND_SECONDS)).persist()
+        for row in due.select("round").distinct().orderBy("round").collect():
+            publish_round(due.where(F.col("round") == row["round"]), row["round"], batch_id)
+        due.unpersist()
+
+    def publish_round(batches: DataFrame, round_no: int, batch_id: int) -> None:
+        versions = stored_versions(spark, store)
+        latest = None
+        if versions is not None:
+            if not versions.where((F.col("round") == round_no) & (F.col("batch_id") == batch_id)).isEmpty():
+                return
+            latest = versions.orderBy(F.desc("version")).first()
         current = list(latest["weights"]) if latest is not None else list(start)
         version = (latest["version"] + 1) if latest is not None else 1
         rows = batches.select(DEVICE, "batch_no", F.explode("reading_ids").alias("reading_id")).join(
@@ -71,7 +76,7 @@ def round_publisher(spark: SparkSession, features: DataFrame, store: str, start:
         if not avg:
             return
         a = avg[0]
-        out = spark.createDataFrame([(int(version), int(batch_id), a["n_clients"], a["n_total"], list(a["weights"]))], VERSION_SCHEMA)
+        out = spark.createDataFrame([(int(version), int(round_no), int(batch_id), a["n_clients"], a["n_total"], list(a["weights"]))], VERSION_SCHEMA)
         out.write.mode("append").parquet(store)
 
     return publish

@@ -10,19 +10,16 @@ from fleetlearn.operators import clean
 from fleetlearn.schema import DEVICE, FEATURES, TARGET
 
 
-def clean_stream(readings: DataFrame, scaled: bool = True, dedupe_within: str | None = "7 days") -> DataFrame:
+def clean_stream(readings: DataFrame, scaled: bool = True) -> DataFrame:
     """Stateless cleaning of a reading stream, with pressure scaling decided in advance.
 
     A stream has no whole-column mean, so the pressure decision is a parameter
-    (stored with the model). Repeated uploads are dropped within the watermark
-    delay on ``ts``, which bounds the de-duplication state.
+    (stored with the model). Repeated uploads stay; ``sources.store_once`` drops
+    them as it stores the stream, however far apart they arrive.
     """
     parsed = clean.model_columns(clean.parse_numeric_text(readings, count_bad=False))
     labelled = clean.log_distance(clean.calibrate_pressure(parsed.withColumn("_fault", clean.fault_flag()), scaled))
-    out = labelled.withColumn("rule", clean.first_failed_rule()).filter(F.col("rule").isNull())
-    if dedupe_within:
-        out = out.withWatermark("ts", dedupe_within).dropDuplicatesWithinWatermark(["reading_id"])
-    return out.select(*clean.CLEAN_COLUMNS)
+    return labelled.withColumn("rule", clean.first_failed_rule()).filter(F.col("rule").isNull()).select(*clean.CLEAN_COLUMNS)
 
 
 def score_stream(clean_rows: DataFrame, weights: list[float], means: list[float], scales: list[float]) -> DataFrame:

@@ -5,14 +5,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetlearn.sources.tables import to_instant
 
 
-def read_parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over Parquet at ``path`` with the schema of the files already there."""
-    schema = spark.read.parquet(path).schema
+def read_parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: StructType | None = None) -> DataFrame:
+    """A file stream over Parquet at ``path``, by default with the schema of the files already there."""
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if os.path.isfile(path):
         # A file stream watches a folder; a one-letter character class turns the
@@ -33,3 +35,29 @@ def run_to_parquet(df: DataFrame, out: str, checkpoint: str, name: str | None =
     q = writer.trigger(availableNow=True).start()
     q.awaitTermination()
     return q
+
+
+def store_once(df: DataFrame, out: str, checkpoint: str, key: str = "reading_id", time: str = "ts") -> DataFrame:
+    """Store each row of a stream once, process everything available, and return the stored table.
+
+    A repeated upload is an exact copy, so it has the same ``time``: rows are
+    looked up only among those stored for the days of their micro-batch. There
+    is no time bound on repeats and no state to keep. Each micro-batch has its
+    own folder, which a replay after a stop writes anew.
+    """
+    spark = df.sparkSession
+    schema = StructType(df.schema.fields).add("batch", "long").add("day", "date")
+    stored = lambda: spark.read.schema(schema).parquet(out)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates([key]).withColumn("day", F.to_date(time)).persist()
+        new = rows
+        if batch_id:
+            days = [r["day"] for r in rows.select("day").distinct().collect()]
+            new = rows.join(stored().where((F.col("batch") < batch_id) & F.col("day").isin(days)).select(key), key, "left_anti")
+        new.repartition("day").write.mode("overwrite").partitionBy("day").parquet(os.path.join(out, f"batch={batch_id}"))
+        rows.unpersist()
+
+    query = df.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return stored()

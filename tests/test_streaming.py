@@ -106,3 +106,30 @@ def test_stream_scoring_matches_batch(spark, data_dir, tmp_dir):
     a = sorted((r["reading_id"], round(r["prediction"], 9)) for r in got.collect())
     b = sorted((r["reading_id"], round(r["prediction"], 9)) for r in batch.collect())
     assert a == b
+
+
+def test_stream_scoring_keeps_late_files_and_drops_far_repeats(spark, data_dir, tmp_dir):
+    """One file per micro-batch, newest first, with a repeat months away, and a stop in between."""
+    base = os.path.join(data_dir, "sf0.001")
+    readings = load_table(spark, base, "readings")
+    whole = sorted(r["reading_id"] for r in streams.stream_scoring(spark, base).select("reading_id").collect())
+    source = os.path.join(tmp_dir, "readings")
+    quarter = F.quarter("ts")
+    repeat = readings.where(quarter == 4).limit(50)
+    run = lambda: streams.stream_scoring(spark, base, out=os.path.join(tmp_dir, "o"), checkpoint=os.path.join(tmp_dir, "c"), source=source, max_files=1)
+    for q in (4, 3, 2, 1):
+        part = readings.where(quarter == q)
+        (part.unionByName(repeat) if q == 1 else part).coalesce(1).write.mode("append").parquet(source)
+        if q == 2:
+            run()
+    assert sorted(r["reading_id"] for r in run().select("reading_id").collect()) == whole
+
+
+def test_federated_rounds_publish_once_per_period(spark, data_dir, tmp_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    run = lambda: streams.stream_federated_rounds(spark, base, out=os.path.join(tmp_dir, "o"), checkpoint=os.path.join(tmp_dir, "c")).orderBy("version").collect()
+    first = run()
+    released = streams.stream_training_batches(spark, base).select(F.floor(F.unix_timestamp("trigger_ts") / 613_440).alias("round")).distinct()
+    assert [r["round"] for r in first] == sorted(r["round"] for r in released.collect())
+    assert [r["version"] for r in first] == list(range(1, len(first) + 1))
+    assert run() == first
