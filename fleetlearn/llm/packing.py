@@ -19,7 +19,7 @@ from fleetlearn.llm.common import text_bytes, written
 #: Groups in which pieces of one length are numbered, so that no length is ranked in one task.
 BUCKETS = 256
 #: Words whose ids a task remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
