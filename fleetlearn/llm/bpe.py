@@ -30,72 +30,90 @@ class BytePairCodec:
         self._bytes = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self._bytes[rank] = token
-        self._single = [ranks[bytes([b])] for b in range(256)]
-        self._width = len(self._bytes)
+        self._single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        # Two numbers beyond the ids: a word's end, and a place merged into the one before it.
+        self._end, self._gone = len(self._bytes), len(self._bytes) + 1
+        self._width = len(self._bytes) + 2
         # The id that each pair of neighbouring ids merges into.
         self._merged = {ranks[t[:i]] * self._width + ranks[t[i:]]: r for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
-        self._words: dict[str, np.ndarray] = {}
+        self._first = np.full((256, 256), -1, dtype=np.int64)
+        for a in range(256):
+            for b in range(256):
+                self._first[a, b] = self._merged.get(int(self._single[a]) * self._width + int(self._single[b]), -1)
+        self._words: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str, split: str = SPLIT) -> BytePairCodec:
         with open(path, "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}, split)
 
-    def merge(self, words: Sequence[bytes]) -> list[list[int]]:
+    def merge(self, words: Sequence[bytes]) -> list[np.ndarray]:
         """The ids of each word, every merge applied to all words at once in order of rank.
 
         ``places`` is an inverted index from a pair's merged id to the
         positions where the pair starts. A merge looks up only its own
         positions and enters only the pairs that it makes with its neighbours.
         """
-        merged, width, single = self._merged, self._width, self._single
-        ids: list[int] = [-1]
-        for word in words:
-            ids += [single[b] for b in word]
-            ids.append(-1)  # no pair reaches over a word's end
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        places: dict[int, list[int]] = {}
-        for at in range(len(ids) - 1):
-            if ids[at] >= 0 and ids[at + 1] >= 0 and (rank := merged.get(ids[at] * width + ids[at + 1])) is not None:
-                places.setdefault(rank, []).append(at)
-        waiting = list(places)
-        heapq.heapify(waiting)
+        merged, width, gone = self._merged.get, self._width, self._gone
+        raw = np.frombuffer(b"".join(words), dtype=np.uint8)
+        sizes = np.array([len(w) for w in words], dtype=np.int64)
+        word = np.repeat(np.arange(len(words)), sizes)
+        at = np.arange(len(raw)) + word + 1  # no pair reaches over a word's end
+        start = np.full(len(raw) + len(words) + 1, self._end, dtype=np.int64)
+        start[at] = self._single[raw]
+
+        ranks = np.where(word[:-1] == word[1:], self._first[raw[:-1], raw[1:]], -1)
+        order = np.argsort(ranks, kind="stable")[np.count_nonzero(ranks < 0) :]
+        kinds, first = np.unique(ranks[order], return_index=True)
+        places = {k: x.tolist() for k, x in zip(kinds.tolist(), np.split(at[order], first[1:]))}
+
+        ids, after, before = start.tolist(), list(range(1, len(start) + 1)), list(range(-1, len(start) - 1))
+        waiting = list(places)  # in order, so a heap
         while waiting:
             rank = heapq.heappop(waiting)
-            for at in sorted(places.pop(rank)):
-                right = after[at]
+            for place in sorted(places.pop(rank)):
+                right = after[place]
                 # A position may have merged since it was entered.
-                if ids[at] < 0 or ids[right] < 0 or merged.get(ids[at] * width + ids[right]) != rank:
+                if merged(ids[place] * width + ids[right]) != rank:
                     continue
-                ids[at], ids[right] = rank, -2
-                after[at] = beyond = after[right]
-                before[beyond] = at
-                left = before[at]
-                for start, a, b in ((left, ids[left], rank), (at, rank, ids[beyond])):
-                    if a >= 0 and b >= 0 and (new := merged.get(a * width + b)) is not None:
-                        if new in places:
-                            places[new].append(start)
-                        else:
-                            places[new] = [start]
-                            heapq.heappush(waiting, new)
-        out: list[list[int]] = []
-        for i in ids[:-1]:
-            if i == -1:
-                out.append([])
-            elif i >= 0:
-                out[-1].append(i)
-        return out
+                ids[place], ids[right] = rank, gone
+                after[place] = beyond = after[right]
+                before[beyond] = place
+                left = before[place]
+                if (new := merged(ids[left] * width + rank)) is not None:
+                    if new in places:
+                        places[new].append(left)
+                    else:
+                        places[new] = [left]
+                        heapq.heappush(waiting, new)
+                if (new := merged(rank * width + ids[beyond])) is not None:
+                    if new in places:
+                        places[new].append(place)
+                    else:
+                        places[new] = [place]
+                        heapq.heappush(waiting, new)
+        left = np.array(ids, dtype=np.int32)
+        left = left[left != gone]
+        ends = np.flatnonzero(left == self._end).tolist()
+        return [left[a + 1 : b] for a, b in zip(ends, ends[1:])]
 
     def _learn(self, words: set[str]) -> None:
+        """Make sure that ``words`` are remembered; those not met for long are forgotten."""
         if len(self._words) + len(words) > REMEMBERED_WORDS:
-            self._words.clear()
-        new = [(w, w.encode()) for w in words if w not in self._words]
-        for word, raw in new:
-            if (whole := self._ranks.get(raw)) is not None:
-                self._words[word] = np.array([whole], dtype=np.int32).tobytes()
-        rest = [x for x in new if x[0] not in self._words]
-        for (word, _), ids in zip(rest, self.merge([raw for _, raw in rest])):
-            self._words[word] = np.array(ids, dtype=np.int32).tobytes()
+            self._words, self._before = {}, self._words
+        rest = []
+        for word in words:
+            if word not in self._words:
+                if (known := self._before.get(word)) is not None:
+                    self._words[word] = known
+                elif (whole := self._ranks.get(raw := word.encode())) is not None:
+                    self._words[word] = np.array([whole], dtype=np.int32).tobytes()
+                else:
+                    rest.append((word, raw))
+        if rest:
+            for (word, _), ids in zip(rest, self.merge([raw for _, raw in rest])):
+                self._words[word] = ids.tobytes()
 
     def encode(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
         """The ids of each text, in turn."""
