@@ -92,7 +92,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     group = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("group")
     asked = _tiles(asked).select("size", F.col("ids").alias("query_ids"), F.col("exact").alias("queries"), group)
     tiles = _tiles(vectors.where(sound)).withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(SPREAD)).cast("int"))
-    pairs = tiles.join(asked, ["size", "group"]).drop("group")
+    # The repeated queries compress so well that Spark would take them for small and broadcast them.
+    pairs = tiles.join(asked.hint("merge"), ["size", "group"]).drop("group")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
