@@ -37,7 +37,7 @@ SENTENCES = (
     ("cc-by-sa-4-notice", "licensed under cc by sa 4 0"),
     ("cc-by-sa-4-notice", "this work is licensed under a creative commons attribution sharealike 4 0 international license"),
     ("reserved", "all rights reserved"),
-)
+)
 
 #: Licence rules: SPDX-style name, then the sentences that must follow one another.
 #: Unknown sentences may stand between them, known ones may not.

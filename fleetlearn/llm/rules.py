@@ -21,7 +21,7 @@ BOILERPLATE = (
     "accept cookies", "all rights reserved", "click here", "cookie policy", "enable javascript", "follow us on",
     "forgot your password", "lorem ipsum", "powered by", "privacy policy", "read more", "sign in", "sign up",
     "skip to content", "subscribe to our newsletter", "terms of service", "terms of use",
-)
+)
 
 _BOILERPLATE = re.compile("|".join(map(re.escape, BOILERPLATE)))
 
@@ -41,7 +41,7 @@ def line_fails(line: str, few_words: int = 10) -> bool:
         or 2 * marked > len(words)
         or 3 * sum(w in SEPARATORS for w in words) >= len(words)
         or (short and _BOILERPLATE.search(line.lower()) is not None)
-    )
+    )
 
 
 def repeated_window_words(words: list[bytes], width: int = 3) -> int:
