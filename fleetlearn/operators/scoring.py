@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlearn.functions.histogram import bin_index, widened_bounds
 from fleetlearn.functions.model import add_prediction, folded_weights
 from fleetlearn.schema import DEVICE, FEATURES, N_HIDDEN, TARGET
+from fleetlearn.session import scratch_path
 
 # Most model rows broadcast to every task (about 1 KB each).
 MAX_BROADCAST_MODELS = 20_000
 
+
 def scaler_table(scalers: DataFrame, features=FEATURES) -> DataFrame:
     """Per run, ``means`` and ``scales`` arrays in model order (NULL where a feature is missing)."""
     per = scalers.dropDuplicates(["run", "feature"]).groupBy("run").agg(
@@ -170,23 +175,25 @@ def compare_device_metrics(metrics: DataFrame, run_a: int, run_b: int, key: str
     return rows.unionByName(means)
 
 
-def equal_width_histogram(df: DataFrame, value: str, by, bins: int, few_groups: bool = False) -> DataFrame:
+def equal_width_histogram(df: DataFrame, value: str, by, bins: int, few_groups: bool = False, weight: Column | None = None) -> DataFrame:
     """Equal-width histogram of ``value`` per group over the group's own range.
 
     Empty bins are included with count 0; the maximum goes in the last bin.
     Bounds come from one aggregate, bins from a second one; both are grouped
     aggregations with map-side partial steps. ``few_groups`` says that the
     groups are few however large the data, so their bounds are broadcast.
+    ``weight`` is how many values a row stands for (default 1).
     """
     by = list(by)
-    bounds = df.groupBy(*by).agg(F.min(value).alias("_lo0"), F.max(value).alias("_hi0"), F.avg(value).alias("_mean"))
+    weight = F.lit(1) if weight is None else weight
+    bounds = df.groupBy(*by).agg(F.min(value).alias("_lo0"), F.max(value).alias("_hi0"), (F.sum(F.col(value) * weight) / F.sum(weight)).alias("_mean"))
     lo, hi = widened_bounds(F.col("_lo0"), F.col("_hi0"))
     bounds = bounds.withColumns({"_lo": lo, "_hi": hi})
     counts = (
         df.join(F.broadcast(bounds) if few_groups else bounds, on=by, how="inner")
         .withColumn("bin", bin_index(F.col(value), F.col("_lo"), F.col("_hi"), bins))
         .groupBy(*by, "bin")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum(weight).alias("count"))
     )
     width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
     grid = bounds.select(*by, "_lo", "_hi", "_mean", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
@@ -202,8 +209,13 @@ def equal_width_histogram(df: DataFrame, value: str, by, bins: int, few_groups:
 
 
 def device_target_histogram(clean: DataFrame, bins: int = 50, key: str = DEVICE) -> DataFrame:
-    """Histogram of each device's clean path loss over its own range."""
-    return equal_width_histogram(clean, TARGET, [key], bins).drop("mean")
+    """Histogram of each device's clean path loss over its own range.
+
+    Rows are counted per device and value first. A busy device has many rows but
+    few distinct values, so only those counts meet the device's bounds.
+    """
+    values = clean.groupBy(key, TARGET).agg(F.count(F.lit(1)).alias("_rows"))
+    return equal_width_histogram(values, TARGET, [key], bins, weight=F.col("_rows")).drop("mean")
 
 
 def residual_histogram(scored: DataFrame, bins: int = 80) -> DataFrame:
@@ -305,27 +317,39 @@ def _curve_kernel(w1: np.ndarray, b1: np.ndarray, w2: np.ndarray, b2: np.ndarray
     return kernel
 
 
-def step_curve(clean: DataFrame, models: DataFrame, features=FEATURES, max_models: int = MAX_BROADCAST_MODELS) -> DataFrame:
+CURVE_SCHEMA = "run bigint, step int, n bigint, r2 double, rmse double, mae double, mse double"
+
+
+def step_curve(clean: DataFrame, models: DataFrame, features=FEATURES, chunk: int = MAX_BROADCAST_MODELS) -> DataFrame:
     """Per (run, step): n, R squared, RMSE, MAE and MSE of that version over the given rows.
 
-    Every row is scored by every model version. The version table is
-    size-checked (at most ``max_models`` rows, about 1 KB each) and its folded
-    weights go to every task; each task multiplies its rows by all versions in
-    blocks (a matrix product instead of one joined row per pair) and emits one
-    partial row per version, which Spark sums per version. So the product of
-    rows and versions is neither materialized nor shuffled. A larger version
-    table is scored as a partitioned product of rows and versions.
-    Rows need all features and the target (clean rows have them).
+    Every row is scored by every model version. Versions are taken ``chunk`` at
+    a time (about 1 KB each), so what every task receives is bounded however
+    many versions there are. Rows need all features and the target (clean rows
+    have them); they are cleaned once, and each chunk's few result rows are
+    written before the next.
     """
-    flat = models.select("run", "step", folded_weights(F.col("weights"), F.col("means"), F.col("scales")).alias("w"))
-    chosen = flat.limit(max_models + 1).collect()
-    if len(chosen) > max_models:
-        paired = with_predictions(attach_models(clean.select(*features, TARGET), models, max_broadcast=0))
-        return regression_metrics(paired.select("run", "step", TARGET, "prediction"), by=("run", "step"))
     spark = clean.sparkSession
-    if not chosen:
-        return spark.createDataFrame([], "run bigint, step int, n bigint, r2 double, rmse double, mae double, mse double")
-    keys = spark.createDataFrame(
+    flat = models.select("run", "step", folded_weights(F.col("weights"), F.col("means"), F.col("scales")).alias("w"))
+    versions = flat.toLocalIterator()
+    rows = clean.select(*features, TARGET).persist(StorageLevel.MEMORY_AND_DISK)
+    path = scratch_path(spark, "curve")
+    spark.createDataFrame([], CURVE_SCHEMA).write.parquet(path)
+    while chosen := list(itertools.islice(versions, chunk)):
+        _score_versions(rows, chosen, features).write.mode("append").parquet(path)
+    rows.unpersist()
+    return spark.read.schema(CURVE_SCHEMA).parquet(path)
+
+
+def _score_versions(clean: DataFrame, chosen: list, features) -> DataFrame:
+    """The curve of the given versions ``(run, step, w)``.
+
+    Each task multiplies its rows by all of them in blocks (a matrix product
+    instead of one joined row per pair) and emits one partial row per version,
+    which Spark sums, so the product of rows and versions is neither
+    materialized nor shuffled.
+    """
+    keys = clean.sparkSession.createDataFrame(
         [(i, r["run"], r["step"], r["w"] is not None and all(v is not None for v in r["w"])) for i, r in enumerate(chosen)],
         "_m int, run bigint, step int, _valid boolean",
     )

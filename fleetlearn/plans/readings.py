@@ -13,6 +13,7 @@ from fleetlearn.plans.common import LABELLED_READINGS_CTE, PARSE, SPLIT_QUOTAS_C
 from fleetlearn.schema import DEVICE, FAULT_FIELDS, FEATURES, TEXT_MEASUREMENTS
 from fleetlearn.session import scratch_path
 from fleetlearn.sources.tables import read_telemetry as read_telemetry_op
+from fleetlearn.sources.tables import require_columns
 
 
 def read_telemetry(spark: SparkSession, base: str, paths=None) -> DataFrame:
@@ -77,13 +78,18 @@ SELECT reading_id, pressure AS pressure_hpa, scaled FROM labelled
 def clean_readings(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write the clean table and the quarantine, and return the clean table as stored.
 
-    Output folders: ``{out}/clean`` and ``{out}/quarantine`` (rows with the rule
-    they failed); ``out`` defaults to a new folder under the work folder.
+    The folder ``out`` gets one partition of clean rows and one of rejected rows
+    with the rule they failed and their measurements as uploaded
+    (``{measurement}_text``); it defaults to a new folder under the work folder.
+    Raises ``ValueError`` if a required column is missing.
     """
     out = out or scratch_path(spark, "clean_readings")
     raw = Tables(spark, base).readings
-    labelled = clean.label_readings(raw)
-    labelled = labelled.select(*clean.CLEAN_COLUMNS, "received_at", "rule")
+    require_columns(raw.columns)
+    uploaded = {f"{c}_text": F.col(c) for c in TEXT_MEASUREMENTS}
+    labelled = clean.label_readings(raw.withColumns(uploaded))
+    kept_text = [F.when(F.col("rule").isNotNull(), F.col(c)).alias(c) for c in uploaded]
+    labelled = labelled.select(*clean.CLEAN_COLUMNS, "received_at", "rule", *kept_text)
     # One pass over the input writes both outputs, split by rule.
     (
         labelled.withColumn("_part", F.when(F.col("rule").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
@@ -226,7 +232,7 @@ def stratified_split(spark: SparkSession, base: str, seed: int = 42) -> DataFram
 
 def split_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows per split and device, per split, and overall."""
-    return split.split_counts(split.stratified_split(_clean(spark, base)))
+    return split.split_counts(_clean(spark, base))
 
 
 SPLIT_COUNTS_SQL = f"""
@@ -256,7 +262,7 @@ s AS (
 
 def _roster(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return split.select_clients(split.stratified_split(clean.clean_readings(t.readings)), t.devices)
+    return split.select_clients(clean.clean_readings(t.readings), t.devices)
 
 
 def select_clients(spark: SparkSession, base: str) -> DataFrame:

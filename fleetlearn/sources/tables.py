@@ -56,14 +56,19 @@ def missing_columns(columns: Sequence[str], required=REQUIRED_TELEMETRY) -> list
     return [" or ".join(names) for names in required if not present.intersection(names)]
 
 
+def require_columns(columns: Sequence[str], required=REQUIRED_TELEMETRY) -> None:
+    """Raise ``ValueError`` naming every required column that is missing."""
+    missing = missing_columns(columns, required)
+    if missing:
+        raise ValueError(f"telemetry lacks required columns: {', '.join(missing)}")
+
+
 def resolve_columns(df: DataFrame, aliases=TELEMETRY_ALIASES, required=REQUIRED_TELEMETRY) -> DataFrame:
     """Check required columns, then copy raw aliases to model names where absent.
 
     Raises ``ValueError`` naming every missing column before any data is read.
     """
-    missing = missing_columns(df.columns, required)
-    if missing:
-        raise ValueError(f"telemetry lacks required columns: {', '.join(missing)}")
+    require_columns(df.columns, required)
     adds = {model: F.col(raw) for raw, model in aliases.items() if raw in df.columns and model not in df.columns}
     return df.withColumns(adds) if adds else df
 

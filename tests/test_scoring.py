@@ -48,7 +48,8 @@ def _same(a, b):
 def test_block_scoring_matches_row_scoring(spark, constant):
     rows, models = _rows(spark, 3000, constant=constant), _models(spark)
     fast = _by_key(scoring.step_curve(rows, models))
-    slow = _by_key(scoring.step_curve(rows, models, max_models=0))
+    paired = scoring.with_predictions(scoring.attach_models(rows, models))
+    slow = _by_key(scoring.regression_metrics(paired, by=("run", "step")))
     assert set(fast) == set(slow) and len(fast) == 7
     for k in fast:
         assert fast[k]["n"] == slow[k]["n"] == 3000
@@ -58,6 +59,13 @@ def test_block_scoring_matches_row_scoring(spark, constant):
         assert all(r["r2"] in (0.0, 1.0) or r["r2"] != r["r2"] for r in fast.values())
 
 
+def test_curve_is_the_same_in_any_number_of_chunks(spark):
+    rows, models = _rows(spark, 200), _models(spark)
+    whole, parts = (_by_key(scoring.step_curve(rows, models, chunk=n)) for n in (100, 2))
+    assert set(whole) == set(parts) and len(parts) == 7
+    assert all(_same(whole[k][c], parts[k][c]) for k in whole for c in ("n", "r2", "rmse", "mae", "mse"))
+
+
 def test_block_scoring_single_row_and_empty(spark):
     models = _models(spark, odd=False)
     one = _by_key(scoring.step_curve(_rows(spark, 1), models))

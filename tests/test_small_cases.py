@@ -126,13 +126,14 @@ def test_ceil_fraction_exact(spark):
 def test_stratified_split_buckets_and_partitioning(spark):
     rows = [(i, f"d{i % 3}") for i in range(1, 400)] + [(1000 + i, "hot") for i in range(600)]
     df = spark.createDataFrame(rows, "reading_id bigint, dev_id string")
-    one = split.stratified_split(df, rows_per_bucket=10_000_000)
-    many = split.stratified_split(df.repartition(7), rows_per_bucket=37)
+    one = split.stratified_split(df, range_bits=1)
+    many = split.stratified_split(df.repartition(7), range_bits=9)
     a = sorted(tuple(r) for r in one.select("reading_id", "split").collect())
     b = sorted(tuple(r) for r in many.select("reading_id", "split").collect())
     assert a == b
     per = {(r["dev_id"], r["split"]): r["count"] for r in one.groupBy("dev_id", "split").count().collect()}
     assert per[("hot", "test")] == 120 and per[("hot", "val")] == 72 and per[("hot", "train")] == 408
+    assert per == {(r["dev_id"], r["split"]): r["rows"] for r in split.split_sizes(df).collect()}
 
 
 def test_early_stopping(spark):
