@@ -24,6 +24,10 @@ from fleetlearn.streaming.scoring import clean_stream, score_stream
 from fleetlearn.streaming.sources import read_parquet_stream, run_to_parquet, store_once
 
 
+#: Files of transmissions in one micro-batch; bounds what one device's state step holds.
+LINK_FILES = 64
+
+
 def _paths(spark: SparkSession, name: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
     root = scratch_path(spark, name)
     return out or os.path.join(root, "out"), checkpoint or os.path.join(root, "checkpoint")
@@ -66,14 +70,19 @@ def _health(spark: SparkSession, base: str, name: str, interval_s: float, out, c
 
 
 def stream_link_health(spark: SparkSession, base: str, out: str | None = None, checkpoint: str | None = None,
-                       source: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Running delivery counts and link state of every transmission, kept across micro-batches."""
+                       source: str | None = None, max_files: int | None = LINK_FILES, show_late: bool = False) -> DataFrame:
+    """Running delivery counts and link state of every transmission, kept across micro-batches.
+
+    Counts follow the order of arrival where files come out of order. With
+    ``show_late``, ``late`` marks the transmissions that came after newer ones.
+    """
     h = _health(spark, base, "stream_link_health", 600.0, out, checkpoint, source, max_files)
-    return h.select("tx_id", "device_id", "ts", "prior_sent", "prior_acked", "state", "turned_poor")
+    late = ["late"] if show_late else []
+    return h.select("tx_id", "device_id", "ts", "prior_sent", "prior_acked", "state", "turned_poor", *late)
 
 
 def stream_status_alerts(spark: SparkSession, base: str, interval_s: float = 600.0, out: str | None = None,
-                         checkpoint: str | None = None, source: str | None = None, max_files: int | None = None) -> DataFrame:
+                         checkpoint: str | None = None, source: str | None = None, max_files: int | None = LINK_FILES) -> DataFrame:
     """Status messages: when a device's link turns poor or the interval since its last message passed."""
     h = _health(spark, base, "stream_status_alerts", interval_s, out, checkpoint, source, max_files)
     return h.filter(F.col("alert").isNotNull()).select("tx_id", "device_id", "ts", "state", F.col("alert").alias("reason"))

@@ -4,19 +4,22 @@ One ``applyInPandasWithState`` per device keeps the running counts, the last
 link state and the time of the last status message, so delivery ratio, link
 state, poor-link transitions and alerts come out of one stateful operator.
 Rows of a device are taken in (ts, tx_id) order within each micro-batch; a
-device's rows are expected to arrive in order across micro-batches (rows
-older than the device's last processed row are still processed, in arrival
-order, and flagged in ``late``).
+device's rows are expected to arrive in order across micro-batches. Rows older
+than the device's last processed row are still processed, after the rows that
+came before them, and flagged in ``late``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from fleetlearn.schema import DEGRADED, DEGRADED_RATIO, GOOD, GOOD_RATIO, POOR
+
 HEALTH_SCHEMA = (
     "tx_id bigint, device_id string, ts timestamp, prior_sent bigint, prior_acked bigint, state int, "
     "turned_poor boolean, alert string, late boolean"
@@ -24,59 +27,63 @@ HEALTH_SCHEMA = (
 STATE_SCHEMA = "sent bigint, acked bigint, last_state int, last_emit timestamp, last_ts timestamp, last_tx bigint"
 
 
-def classify(acked: int, sent: int, good: float, degraded: float) -> int:
-    """0 good, 1 degraded, 2 poor; exact integer comparison (9/10 is good)."""
-    if sent == 0 or acked * 1000 >= sent * round(good * 1000):
-        return 0
-    if acked * 1000 >= sent * round(degraded * 1000):
-        return 1
-    return 2
+def classify(acked: np.ndarray, sent: np.ndarray, good: float, degraded: float) -> np.ndarray:
+    """Link states from delivery counts; exact integer comparison (9/10 is good)."""
+    reaches = lambda ratio: acked * 1000 >= sent * round(ratio * 1000)
+    return np.where(reaches(good), GOOD, np.where(reaches(degraded), DEGRADED, POOR))
+
+
+def alerts(ts: np.ndarray, turned: np.ndarray, last_emit: np.datetime64, interval: np.timedelta64) -> tuple[np.ndarray, np.datetime64]:
+    """The reason of each row's status message (None: no message), and the time of the last message.
+
+    Goes from message to message: the next one is at the first row that is
+    ``interval`` past the last, or that turned poor.
+    """
+    reasons = np.full(len(ts), None, dtype=object)
+    poor = np.flatnonzero(turned)
+    at = 0
+    while True:
+        due = max(at, int(np.searchsorted(ts, last_emit + interval)))
+        next_poor = np.searchsorted(poor, at)
+        first = min(due, int(poor[next_poor]) if next_poor < len(poor) else len(ts))
+        if first >= len(ts):
+            return reasons, last_emit
+        reasons[first] = "interval" if first == due else "poor"
+        last_emit, at = ts[first], first + 1
 
 
-def health_fn(interval_s: float, good: float = 0.9, degraded: float = 0.7):
-    interval = pd.Timedelta(seconds=interval_s)
+def health_fn(interval_s: float, good: float = GOOD_RATIO, degraded: float = DEGRADED_RATIO):
+    interval = np.timedelta64(round(interval_s * 1e6), "us")
 
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (device,) = key
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "tx_id"], kind="stable")
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "tx_id"], kind="stable", ignore_index=True)
+        ts, tx = rows["ts"].to_numpy("datetime64[us]"), rows["tx_id"].to_numpy()
         if state.exists:
-            sent, acked, last_state, last_emit, last_ts, last_tx = state.get
-            last_emit = pd.Timestamp(last_emit) if last_emit is not None else None
-            last_ts = pd.Timestamp(last_ts) if last_ts is not None else None
+            sent, acked, last_state, *times, last_tx = state.get
+            last_emit, last_ts = (np.datetime64(pd.Timestamp(t).to_datetime64(), "us") for t in times)
         else:
-            sent, acked, last_state, last_emit, last_ts, last_tx = 0, 0, 0, None, None, None
-        out = []
-        for tx_id, ts, ok in zip(pdf["tx_id"], pdf["ts"], pdf["acked"]):
-            ts = pd.Timestamp(ts)
-            late = last_ts is not None and (ts, tx_id) < (last_ts, last_tx)
-            st = classify(acked, sent, good, degraded)
-            turned = st == 2 and last_state != 2
-            alert = None
-            if last_emit is None:
-                # The timer starts at the device's first transmission.
-                last_emit = ts
-                if st == 2:
-                    alert = "poor"
-            else:
-                if ts - last_emit >= interval:
-                    alert = "interval"
-                elif turned:
-                    alert = "poor"
-            if alert is not None:
-                last_emit = ts
-            out.append((int(tx_id), device, ts, int(sent), int(acked), st, bool(turned), alert, bool(late)))
-            sent += 1
-            acked += int(bool(ok))
-            last_state = st
-            if not late:
-                last_ts, last_tx = ts, tx_id
-        state.update((int(sent), int(acked), int(last_state), last_emit.to_pydatetime(), last_ts.to_pydatetime(), int(last_tx)))
-        yield pd.DataFrame(out, columns=["tx_id", "device_id", "ts", "prior_sent", "prior_acked", "state", "turned_poor", "alert", "late"])
+            # The message timer starts at the device's first transmission.
+            sent, acked, last_state, last_emit, last_ts, last_tx = 0, 0, GOOD, ts[0], ts[0], tx[0]
+        ack = rows["acked"].to_numpy(dtype=np.int64)
+        prior_sent, prior_acked = sent + np.arange(len(ts)), acked + np.cumsum(ack) - ack
+        states = classify(prior_acked, prior_sent, good, degraded)
+        turned = (states == POOR) & (np.concatenate(([last_state], states[:-1])) != POOR)
+        reasons, last_emit = alerts(ts, turned, last_emit, interval)
+        late = (ts < last_ts) | ((ts == last_ts) & (tx < last_tx))
+        if not late[-1]:
+            last_ts, last_tx = ts[-1], tx[-1]
+        state.update((int(prior_sent[-1]) + 1, int(prior_acked[-1] + ack[-1]), int(states[-1]), last_emit.item(), last_ts.item(), int(last_tx)))
+        yield pd.DataFrame(
+            {
+                "tx_id": tx, "device_id": key[0], "ts": rows["ts"], "prior_sent": prior_sent, "prior_acked": prior_acked,
+                "state": states.astype(np.int32), "turned_poor": turned, "alert": reasons, "late": late,
+            }
+        )
 
     return fn
 
 
-def link_health_stream(tx: DataFrame, interval_s: float = 600.0, good: float = 0.9, degraded: float = 0.7) -> DataFrame:
+def link_health_stream(tx: DataFrame, interval_s: float = 600.0, good: float = GOOD_RATIO, degraded: float = DEGRADED_RATIO) -> DataFrame:
     """Running counts, link state, poor transitions and alert reasons for every transmission."""
     return tx.select("tx_id", "device_id", "ts", "acked").groupBy("device_id").applyInPandasWithState(
         health_fn(interval_s, good, degraded), HEALTH_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout

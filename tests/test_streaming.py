@@ -49,6 +49,21 @@ def test_link_health_rebatched_and_restarted(spark, data_dir, tmp_dir):
     assert poor == sorted(r["tx_id"] for r in link.poor_link_transitions(tx).collect())
 
 
+def test_link_health_shows_late_transmissions(spark, data_dir, tmp_dir):
+    """Files newest first: exactly the rows older than their device's rows before are late."""
+    tx = load_table(spark, os.path.join(data_dir, "sf0.001"), "transmissions")
+    source = os.path.join(tmp_dir, "source")
+    run = lambda: streams.stream_link_health(spark, "", os.path.join(tmp_dir, "o"), os.path.join(tmp_dir, "c"), source, 1, show_late=True)
+    cut = sorted(r["ts"] for r in tx.collect())[tx.count() // 2]
+    for part in (F.col("ts") >= cut, F.col("ts") < cut):
+        tx.where(part).coalesce(1).write.mode("append").parquet(source)
+        got = run()
+    newer = {r["device_id"] for r in tx.where(F.col("ts") >= cut).select("device_id").distinct().collect()}
+    expected = {r["tx_id"] for r in tx.where(F.col("ts") < cut).collect() if r["device_id"] in newer}
+    assert {r["tx_id"] for r in got.where("late").collect()} == expected and expected
+    assert got.count() == tx.count()
+
+
 def test_status_alerts_brute_force(spark, data_dir, tmp_dir):
     base = os.path.join(data_dir, "sf0.001")
     tx = load_table(spark, base, "transmissions")
