@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlearn.operators import clean
-from fleetlearn.operators.sequence import running, time_bucket
+from fleetlearn.operators.sequence import running, time_bucket, with_totals
 from fleetlearn.schema import DEVICE
 
 
@@ -88,3 +88,20 @@ def recent_samples(samples: DataFrame, n: int = 144, key: str = "device_id") ->
     return top.join(counts, on=key, how="inner").select(
         "sample_id", key, F.col("age_rank").cast("int"), F.least(F.lit(n), F.col("_c")).cast("int").alias("fill")
     )
+
+
+def retention_by_device(clean_rows: DataFrame) -> DataFrame:
+    """Clean rows per device and month, with their share of the month and its change.
+
+    Every device has every month from the first to the last of all devices.
+    Shares are NULL in a month without any clean rows, changes where either
+    share is.
+    """
+    counts = clean_rows.groupBy(DEVICE, F.trunc("ts", "month").alias("month")).agg(F.count(F.lit(1)).alias("rows"))
+    totals = counts.groupBy("month").agg(F.sum("rows").alias("_total"))
+    months = counts.agg(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH")).alias("_months"))
+    grid = with_totals(counts.select(DEVICE).distinct(), months).select(DEVICE, F.explode("_months").alias("month"))
+    full = grid.join(counts, [DEVICE, "month"], "left").join(totals, "month", "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
+    share = full.select(DEVICE, "month", "rows", (F.col("rows") / F.col("_total")).alias("share"))
+    before = F.lag("share").over(Window.partitionBy(DEVICE).orderBy("month"))
+    return share.withColumn("share_change", F.col("share") - before)

@@ -1,4 +1,4 @@
-"""Decoding the radio frame log and applying downlink global models.
+"""Encoding status frames, decoding the radio frame log and applying downlink global models.
 
 Layouts, integers big-endian:
 - status (type 0), exactly 8 bytes: 00, link state, delivery percent, data rate,
@@ -13,10 +13,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlearn.functions.binary import signed_bytes, ubyte_at, uint_be
+from fleetlearn.functions.binary import byte_hex, signed_bytes, ubyte_at, uint_be
+from fleetlearn.operators.link import link_states
 from fleetlearn.schema import N_WEIGHTS
 
 
+def encode_status_frames(tx: DataFrame) -> DataFrame:
+    """The status frame of every transmission of frame type 0, from what was known before it.
+
+    The delivery percentage is rounded down; it is 100 if nothing was sent before.
+    """
+    confirmed = (F.col("acked") & (F.col("frame_type") == 0)).cast("bigint")
+    s = link_states(tx, sums={"_confirmed": confirmed}).where("frame_type = 0")
+    percent = F.when(F.col("prior_sent") == 0, F.lit(100)).otherwise(F.expr("100 * prior_acked div nullif(prior_sent, 0)"))
+    before = F.lpad(F.hex(F.pmod(F.col("_confirmed") - confirmed, F.lit(1 << 32))), 8, "0")
+    text = F.concat(F.lit("00"), byte_hex(F.col("state")), byte_hex(percent), byte_hex(F.col("data_rate")), before)
+    return s.select("tx_id", "device_id", "ts", F.unhex(text).alias("payload"))
+
+
 def decode_frames(frames: DataFrame, scale: float = 127.0, max_values: int = N_WEIGHTS) -> DataFrame:
     """One typed row per frame, with ``valid`` and an ``error`` kind for malformed ones.
 

@@ -7,6 +7,8 @@ many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,19 +33,21 @@ def running_pdr(tx: DataFrame, key: str = "device_id", bucket_seconds: int = 360
     )
 
 
-def link_states(tx: DataFrame, key: str = "device_id", good: float = 0.9, degraded: float = 0.7, bucket_seconds: int = 3600) -> DataFrame:
+def link_states(tx: DataFrame, key: str = "device_id", good: float = 0.9, degraded: float = 0.7, bucket_seconds: int = 3600,
+                sums: Mapping[str, F.Column] = {}) -> DataFrame:
     """Each attempt's link state from the ratio before it, and the previous attempt's state.
 
     Adds prior_sent, prior_acked, state and previous_state (good before the
     first attempt). The previous state is derived from this row's prior counts
     and the previous attempt's outcome, so no second ordered pass is needed.
+    ``sums`` names further running sums, each up to and including its row.
     """
     ack = F.col("acked").cast("bigint")
     r = running(
         tx.withColumn("_ack", ack),
         [key],
         ORDER,
-        sums={"_sent": F.lit(1).cast("bigint"), "_acked": F.col("_ack")},
+        sums={"_sent": F.lit(1).cast("bigint"), "_acked": F.col("_ack"), **sums},
         lags={"_prev_ack": F.col("_ack")},
         bucket=time_bucket("ts", bucket_seconds),
     )
@@ -111,9 +115,14 @@ def previous_snr(tx: DataFrame, key: str = "device_id", bucket_seconds: int = 36
     return r.select("tx_id", key, "prev_snr")
 
 
+def measured_path_loss(rssi: F.Column, budget: float = 17.4) -> F.Column:
+    """Path loss in dB: the link budget minus the signal strength that arrived."""
+    return F.lit(budget) - rssi
+
+
 def path_loss_from_rssi(tx: DataFrame, budget: float = 17.4, key: str = "device_id") -> DataFrame:
     """Path-loss label budget - RSSI for attempts with an RSSI, and whether it is plausible."""
-    pl = F.lit(budget) - F.col("rssi")
+    pl = measured_path_loss(F.col("rssi"), budget)
     return tx.filter(F.col("rssi").isNotNull()).select(
         "tx_id", key, pl.alias("path_loss"), pl.between(50.0, 200.0).alias("valid")
     )

@@ -186,3 +186,24 @@ m AS (
 SELECT device_id, count(*) AS compared, 100.0 * count(*) FILTER (WHERE reported = implied) / count(*) AS agree_pct
 FROM m GROUP BY device_id
 """
+
+
+def encode_status_frames(spark: SparkSession, base: str) -> DataFrame:
+    """The binary status frames that devices sent, from the transmission log."""
+    return frames_op.encode_status_frames(Tables(spark, base).transmissions)
+
+
+ENCODE_STATUS_FRAMES_SQL = f"""
+WITH {LINK_STATES_CTE},
+n AS (
+  SELECT tx_id, frame_type, data_rate,
+         CAST(sum(CASE WHEN acked AND frame_type = 0 THEN 1 ELSE 0 END) OVER ({_W}) AS BIGINT)
+           - CASE WHEN acked AND frame_type = 0 THEN 1 ELSE 0 END AS confirmed
+  FROM transmissions
+)
+SELECT tx_id, device_id, ts,
+       unhex('00' || lpad(hex(state), 2, '0')
+             || lpad(hex(CASE WHEN prior_sent = 0 THEN 100 ELSE 100 * prior_acked // prior_sent END), 2, '0')
+             || lpad(hex(data_rate % 256), 2, '0') || lpad(hex(confirmed), 8, '0')) AS payload
+FROM s JOIN n USING (tx_id) WHERE frame_type = 0
+"""

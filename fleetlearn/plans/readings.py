@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlearn.operators import cadence, clean, scoring, split
+from fleetlearn.operators import cadence, clean, linear, scoring, split
 from fleetlearn.operators.link import communication_budget as budget_op
 from fleetlearn.plans.common import LABELLED_READINGS_CTE, PARSE, SPLIT_QUOTAS_CTE, Tables
 from fleetlearn.schema import DEVICE, FAULT_FIELDS, FEATURES, TEXT_MEASUREMENTS
@@ -382,3 +382,29 @@ SELECT device_id, CAST(period_start AS TIMESTAMP) AS period_start, coalesce(read
        CASE WHEN coalesce(updates, 0) > 0 THEN 18 * coalesce(readings, 0) / (93 * updates) END AS ratio
 FROM r FULL JOIN u USING (device_id, period_start)
 """
+
+
+def retention_by_device(spark: SparkSession, base: str) -> DataFrame:
+    """Per device and month: its clean rows, their share of all devices', and how the share changed."""
+    return cadence.retention_by_device(_clean(spark, base))
+
+
+RETENTION_BY_DEVICE_SQL = f"""
+WITH {LABELLED_READINGS_CTE},
+c AS (SELECT dev_id, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS n FROM clean GROUP BY ALL),
+m AS (SELECT CAST(unnest(generate_series(min(month)::TIMESTAMP, max(month)::TIMESTAMP, INTERVAL 1 MONTH)) AS DATE) AS month FROM c),
+g AS (
+  SELECT d.dev_id, m.month, coalesce(c.n, 0) AS rows, t.total
+  FROM (SELECT DISTINCT dev_id FROM c) d CROSS JOIN m
+  LEFT JOIN c ON c.dev_id = d.dev_id AND c.month = m.month
+  LEFT JOIN (SELECT month, sum(n) AS total FROM c GROUP BY month) t ON t.month = m.month
+)
+SELECT dev_id, month, rows, rows / total AS share,
+       rows / total - lag(rows / total) OVER (PARTITION BY dev_id ORDER BY month) AS share_change
+FROM g
+"""
+
+
+def linear_path_loss(spark: SparkSession, base: str) -> DataFrame:
+    """The linear path-loss formula over all clean rows: dB per unit and per deviation of each feature."""
+    return linear.fit_linear(_clean(spark, base))

@@ -248,3 +248,25 @@ SELECT run, step, sqrt(list_sum(list_transform(diff, lambda x: x * x))) AS l2,
        list_max(list_transform(diff, lambda x: abs(x))) AS max_abs, w[89] AS output_bias
 FROM d
 """
+
+
+def update_size_budget(spark: SparkSession, base: str) -> DataFrame:
+    """Per federated run and round: bytes of update frames against the clients' raw readings."""
+    t = Tables(spark, base)
+    return upd.update_size_budget(t.client_updates, t.readings)
+
+
+UPDATE_SIZE_BUDGET_SQL = """
+WITH u AS (SELECT run, round, client, update_id, any_value(len(weights)) AS n FROM client_updates GROUP BY ALL),
+z AS (SELECT run, round, count(*) AS updates, CAST(sum(4 + n) AS BIGINT) AS update_bytes FROM u GROUP BY ALL),
+s AS (SELECT epoch_us(min(ts)) AS t0 FROM readings),
+r AS (SELECT DISTINCT reading_id, dev_id, epoch_us(ts) AS t FROM readings),
+c AS (
+  SELECT run, round, count(*) AS readings
+  FROM (SELECT DISTINCT run, round, client FROM u) k, s, r
+  WHERE r.dev_id = k.client AND t >= t0 + (round - 1) * 613440000000 AND t < t0 + round * 613440000000 GROUP BY ALL
+)
+SELECT run, round, updates, update_bytes, coalesce(readings, 0) AS readings, 18 * coalesce(readings, 0) AS raw_bytes,
+       18 * coalesce(readings, 0) / update_bytes AS ratio
+FROM z LEFT JOIN c USING (run, round)
+"""
