@@ -15,6 +15,8 @@ from fleetlearn.llm.common import map_texts
 BUCKETS = 4096
 #: Labelled documents that the model learns from, at most, shared evenly by the languages.
 SAMPLE = 2400
+#: Parts of a language in which its sample is drawn first.
+PARTS = 64
 #: What a text without a letter is called.
 UNDETERMINED = "und"
 
@@ -100,9 +102,12 @@ def learn_language(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike("\\p{L}")).select("lang", "text", F.xxhash64("text").alias("order"))
     kinds = max(1, known.select("lang").distinct().count())
-    # Hashes first, so that no text is moved but the chosen ones.
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
-    chosen = known.select("lang", "order").distinct().withColumn("turn", turn).where(F.col("turn") <= -(-sample // kinds)).select("lang", "order")
+    # Hashes first, so that no text is moved but the chosen ones; within parts of a
+    # language, then over these, so that one task sees a bounded number however many there are.
+    share, chosen = -(-sample // kinds), known.select("lang", "order").distinct()
+    for part in ([F.pmod("order", F.lit(PARTS))], []):
+        turn = F.row_number().over(Window.partitionBy("lang", *part).orderBy("order"))
+        chosen = chosen.withColumn("turn", turn).where(F.col("turn") <= share).select("lang", "order")
     rows = map_texts(known.join(F.broadcast(chosen), ["lang", "order"]).dropDuplicates(["lang", "order"]), lambda batch: {"shares": pa.array([subword_shares(t).tobytes() for t in batch], pa.binary())}, "shares binary").orderBy("order", "lang").collect()
     if not rows:
         return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1), np.float32), np.zeros(1), 1.0, 1.0)
