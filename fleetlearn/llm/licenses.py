@@ -30,6 +30,11 @@ SENTENCES = (
     ("gpl-3-notice", "released under the gnu general public license version 3"),
     ("gpl-free", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version"),
     ("gpl-2-free", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version"),
+    ("gpl-terms", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
+    ("gpl-3-terms", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version"),
+    ("gpl-2-terms", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version"),
+    ("version-3-or-later", "either version 3 of the license or at your option any later version"),
+    ("version-2-or-later", "either version 2 of the license or at your option any later version"),
     ("cc-by-nc-4-notice", "licensed under cc by nc 4 0"),
     ("cc-by-nc-4-notice", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"),
     ("cc-by-4-notice", "licensed under cc by 4 0"),
@@ -52,6 +57,10 @@ RULES = (
     ("GPL-3.0", ("gpl-3-notice",)),
     ("GPL-3.0-or-later", ("gpl-free",)),
     ("GPL-2.0-or-later", ("gpl-2-free",)),
+    ("GPL-3.0-or-later", ("gpl-3-terms",)),
+    ("GPL-2.0-or-later", ("gpl-2-terms",)),
+    ("GPL-3.0-or-later", ("gpl-terms", "version-3-or-later")),
+    ("GPL-2.0-or-later", ("gpl-terms", "version-2-or-later")),
     ("CC-BY-NC-4.0", ("cc-by-nc-4-notice",)),
     ("CC-BY-4.0", ("cc-by-4-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4-notice",)),
