@@ -35,6 +35,17 @@ SENTENCES = (
     ("gpl-2-terms", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version"),
     ("version-3-or-later", "either version 3 of the license or at your option any later version"),
     ("version-2-or-later", "either version 2 of the license or at your option any later version"),
+    *(
+        (f"{name}-{part}", f"{start}{end}")
+        for name, words in (("lgpl", "lesser"), ("agpl", "affero"))
+        for start in [f"you can redistribute it and or modify it under the terms of the gnu {words} general public license as published by the free software foundation"]
+        for part, end in (("terms", ""), *((f"{v.replace(' ', '.')}-terms", f" either version {v} of the license or at your option any later version") for v in ("2 1", "3")))
+    ),
+    ("version-2.1-or-later", "either version 2 1 of the license or at your option any later version"),
+    ("mpl-2-notice", "this source code form is subject to the terms of the mozilla public license v"),
+    ("mpl-2-notice", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("cc0-waiver", "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work"),
     ("cc-by-nc-4-notice", "licensed under cc by nc 4 0"),
     ("cc-by-nc-4-notice", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"),
     ("cc-by-4-notice", "licensed under cc by 4 0"),
@@ -44,6 +55,14 @@ SENTENCES = (
     ("reserved", "all rights reserved"),
 )
 
+#: Sentences that hold a name or vary before their known end, as LIKE patterns, and the identifier whose wording stands for them.
+VARIANTS = (
+    ("neither the name of %", "bsd-endorse"),
+    ("%be used to endorse or promote products derived from this software without specific prior written permission", "bsd-endorse"),
+    ("this software is provided by % as is and any express or implied warranties including but not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed", "bsd-as-is"),
+    ("to the extent possible under law % waived all copyright and related or neighboring rights to %", "cc0-waiver"),
+)
+
 #: Licence rules: SPDX-style name, then the sentences that must follow one another.
 #: Unknown sentences may stand between them, known ones may not.
 RULES = (
@@ -61,6 +80,15 @@ RULES = (
     ("GPL-2.0-or-later", ("gpl-2-terms",)),
     ("GPL-3.0-or-later", ("gpl-terms", "version-3-or-later")),
     ("GPL-2.0-or-later", ("gpl-terms", "version-2-or-later")),
+    ("LGPL-2.1-or-later", ("lgpl-2.1-terms",)),
+    ("LGPL-2.1-or-later", ("lgpl-terms", "version-2.1-or-later")),
+    ("LGPL-3.0-or-later", ("lgpl-3-terms",)),
+    ("LGPL-3.0-or-later", ("lgpl-terms", "version-3-or-later")),
+    ("AGPL-3.0-or-later", ("agpl-3-terms",)),
+    ("AGPL-3.0-or-later", ("agpl-terms", "version-3-or-later")),
+    ("MPL-2.0", ("mpl-2-notice",)),
+    ("Unlicense", ("unlicense",)),
+    ("CC0-1.0", ("cc0-waiver",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4-notice",)),
     ("CC-BY-4.0", ("cc-by-4-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4-notice",)),
@@ -72,6 +100,10 @@ RULES = (
 _END = r"(?<=[.!?:;])[ \t-\r]+"
 _END_OR_LINE = r"(?<=[.!?:;])[ \t-\r]+|\n"
 
+# A licence tag and its expression; exceptions after WITH are no licences.
+_ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?\)*"
+_TAG = rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)"
+
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """``(doc_id, key1, key2, licenses, sentences)`` for every document in which a licence rule matches.
@@ -79,8 +111,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     A document's sentences are compared with ``SENTENCES`` without case and
     punctuation, once with line breaks as white space, as licence texts wrap,
     and once with line breaks as ends, as notices stand on lines of their own.
-    ``licenses`` lists the matched names of ``RULES`` in order of name;
-    ``sentences`` the identifiers found, in order of appearance. Rows that
+    ``licenses`` lists the matched names of ``RULES`` and those in SPDX tags, in
+    order of name; ``sentences`` the identifiers found, in order of appearance,
+    or ``spdx-tag`` if only tags tell the licence. Rows that
     repeat a document give one row. Null and empty texts match nothing.
     """
     spark = docs.sparkSession
@@ -91,9 +124,17 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", *row_keys(), F.posexplode(readings).alias("reading", "parts"))
     rows = rows.select("doc_id", "key1", "key2", "reading", F.posexplode("parts").alias("at", "sentence"))
     rows = rows.withColumn("sentence", F.trim(F.regexp_replace(F.lower("sentence"), "[^a-z0-9]+", " ")))
+    wording = dict(SENTENCES)
+    for pattern, name in VARIANTS:
+        rows = rows.withColumn("sentence", F.when(F.col("sentence").like(pattern), F.lit(wording[name])).otherwise(F.col("sentence")))
     found = rows.join(known, "sentence")
     order = F.array_sort(F.collect_set(F.struct("at", "name")))
     found = found.groupBy("doc_id", "key1", "key2", "reading").agg(F.transform(order, lambda x: x["name"]).alias("names"))
     matched = found.join(rules, F.expr("contains(concat(',', array_join(names, ','), ','), parts)"))
+    matched = matched.select("doc_id", "key1", "key2", "reading", "names", F.array("license").alias("licenses"))
+    tags = F.regexp_replace(F.array_join(F.regexp_extract_all("text", F.lit(_TAG), F.lit(1)), " "), r"[ \t]WITH[ \t]+[^ \t]+|[()]", "")
+    tags = F.filter(F.split(tags, "[ \t]+"), lambda x: ~x.isin("", "AND", "OR"))
+    tagged = docs.where(F.contains("text", F.lit("SPDX-License-Identifier:"))).select("doc_id", *row_keys(), F.lit(2).alias("reading"), F.array(F.lit("spdx-tag")).alias("names"), tags.alias("licenses"))
+    matched = matched.unionByName(tagged.where(F.size("licenses") > 0))
     names = F.max_by("names", F.struct(F.size("names"), -F.col("reading")))
-    return matched.groupBy("doc_id", "key1", "key2").agg(F.array_sort(F.collect_set("license")).alias("licenses"), names.alias("sentences"))
+    return matched.groupBy("doc_id", "key1", "key2").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("licenses")))).alias("licenses"), names.alias("sentences"))
