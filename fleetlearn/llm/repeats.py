@@ -25,7 +25,7 @@ def _powers(n: int, base: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
@@ -44,7 +44,7 @@ class WordRuns:
 
     def hashes(self, start: np.ndarray, stop: np.ndarray, salt: int = 0) -> np.ndarray:
         sums = (self._sums[stop] - self._sums[start]) * self._undo[start]
-        return _mix(_mix(sums + np.uint64(salt)) + (stop - start).astype(np.uint64))
+        return mix(mix(sums + np.uint64(salt)) + (stop - start).astype(np.uint64))
 
 
 def anchors(runs: WordRuns, window: int, seed: int) -> tuple[np.ndarray, ...]:
