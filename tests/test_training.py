@@ -52,6 +52,21 @@ def test_central_one_shard_is_plain_adam(spark):
     assert hist[-1]["val_loss"] < hist[0]["val_loss"]
 
 
+def test_steps_in_few_jobs_equal_a_job_per_step(spark):
+    df, _, y, _ = _rows(spark)
+    cfg = tr.TrainConfig(batch=16, seed=3, shards=3)
+    data = tr.central_data(df, cfg)
+    start = (nn.glorot_init(3, out_bias=float(np.mean(y))).tolist(), [0.0] * N_WEIGHTS, [0.0] * N_WEIGHTS, 0)
+    local = lambda shard, state, epoch: tr._central_epoch(shard, state, cfg, epoch)
+    ends = []
+    for jobs in (None, 1, 3):
+        state = start
+        for step, sums in tr.training_steps(data, state, range(1, 6), local, tr._next_state, jobs):
+            state = tr._next_state(state, sums)
+        ends.append(state)
+    assert step == 5 and all(np.allclose(a, b, atol=1e-9) for end in ends[1:] for a, b in zip(ends[0], end))
+
+
 def test_federated_rounds_match_serial_loop(spark):
     df, x, y, splits = _rows(spark)
     clients = spark.createDataFrame([("a",), ("b",), ("c",)], "client string")
