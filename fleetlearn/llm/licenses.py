@@ -13,6 +13,7 @@ SENTENCES = (
     ("apache-notice", "licensed under the apache license version 2 0 the license"),
     ("apache-notice", "released under the apache license version 2 0"),
     ("apache-notice", "this work is licensed under the apache license version 2 0"),
+    ("apache-terms", "terms and conditions for use reproduction and distribution"),
     ("apache-comply", "you may not use this file except in compliance with the license"),
     ("mit-notice", "released under the mit license"),
     ("mit-notice", "licensed under the mit license"),
@@ -63,11 +64,15 @@ VARIANTS = (
     ("to the extent possible under law % waived all copyright and related or neighboring rights to %", "cc0-waiver"),
 )
 
+#: What only says that rights are kept; it counts where no licence grants any.
+RESERVED = "Proprietary"
+
 #: Licence rules: SPDX-style name, then the sentences that must follow one another.
 #: Unknown sentences may stand between them, known ones may not.
 RULES = (
     ("Apache-2.0", ("apache-notice",)),
     ("Apache-2.0", ("apache-comply",)),
+    ("Apache-2.0", ("apache-terms",)),
     ("MIT", ("mit-notice",)),
     ("MIT", ("mit-grant", "mit-keep-notice")),
     ("ISC", ("isc-grant",)),
@@ -92,12 +97,12 @@ RULES = (
     ("CC-BY-NC-4.0", ("cc-by-nc-4-notice",)),
     ("CC-BY-4.0", ("cc-by-4-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4-notice",)),
-    ("Proprietary", ("reserved",)),
+    (RESERVED, ("reserved",)),
 )
 
-# A sentence ends at a mark followed by white space; in the second reading line
-# breaks end sentences too.
-_END = r"(?<=[.!?:;])[ \t-\r]+"
+# A sentence ends at a mark followed by white space or at a blank line, as after
+# titles and copyright lines; in the second reading every line break ends one.
+_END = r"(?<=[.!?:;])[ \t-\r]+|\n[ \t\r]*\n[ \t-\r]*"
 _END_OR_LINE = r"(?<=[.!?:;])[ \t-\r]+|\n"
 
 # A licence tag and its expression; exceptions after WITH are no licences.
@@ -113,7 +118,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     and once with line breaks as ends, as notices stand on lines of their own.
     ``licenses`` lists the matched names of ``RULES`` and those in SPDX tags, in
     order of name; ``sentences`` the identifiers found, in order of appearance,
-    or ``spdx-tag`` if only tags tell the licence. Rows that
+    or ``spdx-tag`` if only tags tell the licence. "All rights reserved" counts
+    only in documents without a licence. Rows that
     repeat a document give one row. Null and empty texts match nothing.
     """
     spark = docs.sparkSession
@@ -137,4 +143,6 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     tagged = docs.where(F.contains("text", F.lit("SPDX-License-Identifier:"))).select("doc_id", *row_keys(), F.lit(2).alias("reading"), F.array(F.lit("spdx-tag")).alias("names"), tags.alias("licenses"))
     matched = matched.unionByName(tagged.where(F.size("licenses") > 0))
     names = F.max_by("names", F.struct(F.size("names"), -F.col("reading")))
-    return matched.groupBy("doc_id", "key1", "key2").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("licenses")))).alias("licenses"), names.alias("sentences"))
+    found = matched.groupBy("doc_id", "key1", "key2").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("licenses")))).alias("licenses"), names.alias("sentences"))
+    granted = F.array_remove("licenses", RESERVED)
+    return found.withColumn("licenses", F.when(F.size(granted) > 0, granted).otherwise(F.col("licenses")))
