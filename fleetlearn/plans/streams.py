@@ -18,7 +18,7 @@ from fleetlearn.plans.common import Tables
 from fleetlearn.schema import DEVICE, FEATURES
 from fleetlearn.session import scratch_path
 from fleetlearn.streaming.batches import training_batches_stream
-from fleetlearn.streaming.link_health import link_health_stream
+from fleetlearn.streaming.link_health import DELAY_SECONDS, latest_health, link_health_stream
 from fleetlearn.streaming.rounds import VERSION_SCHEMA, round_publisher, stored_versions
 from fleetlearn.streaming.scoring import clean_stream, score_stream
 from fleetlearn.streaming.sources import read_parquet_stream, run_to_parquet, store_once
@@ -62,29 +62,32 @@ def _clean_rows(spark: SparkSession, base: str, out: str, checkpoint: str, sourc
     return read_parquet_stream(spark, f"{out}_readings", schema=table.schema)
 
 
-def _health(spark: SparkSession, base: str, name: str, interval_s: float, out, checkpoint, source, max_files) -> DataFrame:
+def _health(spark: SparkSession, base: str, name: str, interval_s: float, delay_s: float, out, checkpoint, source, max_files) -> DataFrame:
     out, checkpoint = _paths(spark, name, out, checkpoint)
-    health = link_health_stream(_source(spark, base, "transmissions", source, max_files), interval_s)
+    health = link_health_stream(_source(spark, base, "transmissions", source, max_files), interval_s, delay_s=delay_s)
     run_to_parquet(health, out, checkpoint)
-    return spark.read.parquet(out)
+    return latest_health(spark.read.parquet(out))
 
 
 def stream_link_health(spark: SparkSession, base: str, out: str | None = None, checkpoint: str | None = None,
-                       source: str | None = None, max_files: int | None = LINK_FILES, show_late: bool = False) -> DataFrame:
+                       source: str | None = None, max_files: int | None = LINK_FILES, show_late: bool = False,
+                       delay_s: float = DELAY_SECONDS) -> DataFrame:
     """Running delivery counts and link state of every transmission, kept across micro-batches.
 
-    Counts follow the order of arrival where files come out of order. With
-    ``show_late``, ``late`` marks the transmissions that came after newer ones.
+    Counts follow time where a transmission arrives up to ``delay_s`` after later
+    ones of its device. With ``show_late``, ``late`` marks those that came later
+    than that; they are counted as they arrive.
     """
-    h = _health(spark, base, "stream_link_health", 600.0, out, checkpoint, source, max_files)
+    h = _health(spark, base, "stream_link_health", 600.0, delay_s, out, checkpoint, source, max_files)
     late = ["late"] if show_late else []
     return h.select("tx_id", "device_id", "ts", "prior_sent", "prior_acked", "state", "turned_poor", *late)
 
 
 def stream_status_alerts(spark: SparkSession, base: str, interval_s: float = 600.0, out: str | None = None,
-                         checkpoint: str | None = None, source: str | None = None, max_files: int | None = LINK_FILES) -> DataFrame:
+                         checkpoint: str | None = None, source: str | None = None, max_files: int | None = LINK_FILES,
+                         delay_s: float = DELAY_SECONDS) -> DataFrame:
     """Status messages: when a device's link turns poor or the interval since its last message passed."""
-    h = _health(spark, base, "stream_status_alerts", interval_s, out, checkpoint, source, max_files)
+    h = _health(spark, base, "stream_status_alerts", interval_s, delay_s, out, checkpoint, source, max_files)
     return h.filter(F.col("alert").isNotNull()).select("tx_id", "device_id", "ts", "state", F.col("alert").alias("reason"))
 
 

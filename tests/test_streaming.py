@@ -49,11 +49,27 @@ def test_link_health_rebatched_and_restarted(spark, data_dir, tmp_dir):
     assert poor == sorted(r["tx_id"] for r in link.poor_link_transitions(tx).collect())
 
 
+def test_link_streams_put_late_files_in_order(spark, data_dir, tmp_dir):
+    """Newest files first, with a restart after each: rows and messages are those of the sorted log."""
+    tx = load_table(spark, os.path.join(data_dir, "sf0.001"), "transmissions")
+    source, year = os.path.join(tmp_dir, "source"), 366 * 86_400
+    place = lambda name: {"out": os.path.join(tmp_dir, name), "checkpoint": os.path.join(tmp_dir, f"{name}-ck"), "source": source, "delay_s": year}
+    marks = sorted(r["ts"] for r in tx.select("ts").collect())
+    low, high = marks[len(marks) // 3], marks[2 * len(marks) // 3]
+    for part in (F.col("ts") >= high, F.col("ts") < low, F.col("ts").between(low, high) & (F.col("ts") < high)):
+        tx.where(part).coalesce(1).write.mode("append").parquet(source)
+        got = streams.stream_link_health(spark, "", show_late=True, **place("health"))
+        alerts = streams.stream_status_alerts(spark, "", interval_s=3600.0, **place("alerts"))
+    assert _link_rows(got) == _link_rows(link.link_state(tx)) and got.where("late").isEmpty()
+    ordered = streams.stream_status_alerts(spark, os.path.join(data_dir, "sf0.001"), 3600.0, os.path.join(tmp_dir, "plain"), os.path.join(tmp_dir, "plain-ck"))
+    assert sorted(map(tuple, alerts.collect())) == sorted(map(tuple, ordered.collect()))
+
+
 def test_link_health_shows_late_transmissions(spark, data_dir, tmp_dir):
     """Files newest first: exactly the rows older than their device's rows before are late."""
     tx = load_table(spark, os.path.join(data_dir, "sf0.001"), "transmissions")
     source = os.path.join(tmp_dir, "source")
-    run = lambda: streams.stream_link_health(spark, "", os.path.join(tmp_dir, "o"), os.path.join(tmp_dir, "c"), source, 1, show_late=True)
+    run = lambda: streams.stream_link_health(spark, "", os.path.join(tmp_dir, "o"), os.path.join(tmp_dir, "c"), source, 1, show_late=True, delay_s=0)
     cut = sorted(r["ts"] for r in tx.collect())[tx.count() // 2]
     for part in (F.col("ts") >= cut, F.col("ts") < cut):
         tx.where(part).coalesce(1).write.mode("append").parquet(source)
