@@ -13,7 +13,7 @@ from fleetlearn.llm.common import map_texts
 #: Characters that count as symbols rather than text.
 SYMBOLS = b"#*$%&|<>"
 #: What a finished line ends with, closing quotes and brackets aside.
-TERMINAL = (".", "!", "?", ":", ";", "…", "。", "！", "？")
+TERMINAL = (".", "!", "?", ":", ";", "…", "。", "！", "？", "।", "॥", "؟", "۔", "։", "።")
 #: Marks that part the entries of menus and breadcrumbs.
 SEPARATORS = ("|", "»", "›", "•", "·", ">")
 #: Phrases of page furniture, in lower case.
@@ -90,8 +90,8 @@ def filter_documents(docs: DataFrame, min_words: int = 50, max_repeat: float = 0
         cleaned = [clean_lines(t.decode()) for t in texts]
         lost = np.array([1 - len(c.encode()) / max(1, len(t)) if t else 0.0 for c, t in zip(cleaned, texts)], dtype=np.float64)
         columns = {n: measures[:, i] for i, n in enumerate(names)}
-        return {"cleaned": pa.array(cleaned, pa.string()), **columns, "base_failed": failed, "lost": lost, "kept": ~failed & (lost <= max_loss)}
+        return {"text": pa.array(cleaned, pa.string()), **columns, "base_failed": failed, "lost": lost, "kept": ~failed & (lost <= max_loss)}
 
     made = [*names, "base_failed", "lost", "kept"]
-    out = map_texts(docs.drop("cleaned", *made), compute, "cleaned string, " + "".join(f"{n} long, " for n in names) + "base_failed boolean, lost double, kept boolean")
-    return out.withColumnRenamed("cleaned", "text").select(*(c for c in docs.columns if c not in made), *made)
+    out = map_texts(docs.drop(*made), compute, "text string, " + "".join(f"{n} long, " for n in names) + "base_failed boolean, lost double, kept boolean")
+    return out.select(*(c for c in docs.columns if c not in made), *made)
