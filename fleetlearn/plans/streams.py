@@ -17,15 +17,17 @@ from fleetlearn.operators import training as tr
 from fleetlearn.plans.common import Tables
 from fleetlearn.schema import DEVICE, FEATURES
 from fleetlearn.session import scratch_path
-from fleetlearn.streaming.batches import training_batches_stream
+from fleetlearn.streaming.batches import BATCH_SCHEMA, training_batches_stream
 from fleetlearn.streaming.link_health import DELAY_SECONDS, latest_health, link_health_stream
-from fleetlearn.streaming.rounds import VERSION_SCHEMA, round_publisher, stored_versions
+from fleetlearn.streaming.rounds import STAGED_SCHEMA, close_rounds, stage_batches
 from fleetlearn.streaming.scoring import clean_stream, score_stream
-from fleetlearn.streaming.sources import read_parquet_stream, run_to_parquet, store_once
+from fleetlearn.streaming.sources import in_time_order, read_parquet_stream, run_to_parquet, store_once, table_or_empty
 
 
 #: Files of transmissions in one micro-batch; bounds what one device's state step holds.
 LINK_FILES = 64
+#: Clean readings in one step of the training-batch streams, rounded up to whole days.
+STEP_ROWS = 5_000_000
 
 
 def _paths(spark: SparkSession, name: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -56,10 +58,9 @@ def stream_scoring(spark: SparkSession, base: str, run: int | None = None, out:
 
 
 def _clean_rows(spark: SparkSession, base: str, out: str, checkpoint: str, source: str | None, max_files: int | None) -> DataFrame:
-    """Clean readings, stored once each beside ``out``, as a stream of their own."""
+    """Clean readings, stored once each beside ``out``."""
     rows = clean_stream(_source(spark, base, "readings", source, max_files))
-    table = store_once(rows, f"{out}_readings", f"{checkpoint}_readings")
-    return read_parquet_stream(spark, f"{out}_readings", schema=table.schema)
+    return store_once(rows, f"{out}_readings", f"{checkpoint}_readings")
 
 
 def _health(spark: SparkSession, base: str, name: str, interval_s: float, delay_s: float, out, checkpoint, source, max_files) -> DataFrame:
@@ -93,37 +94,40 @@ def stream_status_alerts(spark: SparkSession, base: str, interval_s: float = 600
 
 def stream_training_batches(spark: SparkSession, base: str, period_s: float = 613_440, capacity: int = 144,
                             min_samples: int = 144, out: str | None = None, checkpoint: str | None = None,
-                            source: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Per device, a training batch of its latest buffered readings every 7.1 days once enough arrived."""
+                            source: str | None = None, max_files: int | None = None, step_rows: int = STEP_ROWS) -> DataFrame:
+    """Per device, a training batch of its latest buffered readings every 7.1 days once enough arrived.
+
+    Clean readings are stored first and then streamed in order of time, a few
+    days in each step, so the batches do not depend on how the files were cut.
+    """
     out, checkpoint = _paths(spark, "stream_training_batches", out, checkpoint)
-    rows = _clean_rows(spark, base, out, checkpoint, source, max_files)
-    run_to_parquet(training_batches_stream(rows, period_s, capacity, min_samples), out, checkpoint)
-    return spark.read.parquet(out)
+    stored = _clean_rows(spark, base, out, checkpoint, source, max_files)
+    for rows in in_time_order(stored, f"{out}_steps", step_rows):
+        run_to_parquet(training_batches_stream(rows, period_s, capacity, min_samples), out, checkpoint)
+    return table_or_empty(spark, out, BATCH_SCHEMA)
 
 
 def stream_federated_rounds(spark: SparkSession, base: str, local_epochs: int = 3, seed: int = 42,
                             out: str | None = None, checkpoint: str | None = None, source: str | None = None,
-                            max_files: int | None = None) -> DataFrame:
+                            max_files: int | None = None, step_rows: int = STEP_ROWS) -> DataFrame:
     """Train on streamed device batches and publish one global model version per round.
 
     Readings stream into per-device training batches (as in
     ``stream_training_batches``). A round covers the batches released in one
-    period of 7.1 days; rounds are trained in order of time. Training starts
-    from the first version of the lowest federated run and uses its scaler.
+    period of 7.1 days and closes once a reading from after that period is there;
+    rounds are trained in order of time. Training starts from the first version of
+    the lowest federated run and uses its scaler.
     """
     t = Tables(spark, base)
     run = t.runs.filter(F.col("kind") == "federated").agg(F.min("run")).first()[0]
     start = t.model_versions.filter((F.col("run") == run) & (F.col("step") == 0)).first()["weights"]
     sc = {r["feature"]: (r["mean"], r["scale"]) for r in t.scalers.filter(F.col("run") == run).collect()}
     store, checkpoint = _paths(spark, "stream_federated_rounds", out, checkpoint)
-    rows = _clean_rows(spark, base, store, checkpoint, source, max_files)
-    stored = spark.read.schema(rows.schema).parquet(f"{store}_readings").withColumn("split", F.lit("train"))
-    feats = tr.standardized_rows(stored, [sc[f][0] for f in FEATURES], [sc[f][1] for f in FEATURES]).select("reading_id", *tr.Z, "y")
-    q = (
-        training_batches_stream(rows).writeStream.foreachBatch(round_publisher(spark, feats, store, list(start), local_epochs, seed=seed))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.schema(VERSION_SCHEMA).parquet(store) if stored_versions(spark, store) is not None else spark.createDataFrame([], VERSION_SCHEMA)
+    stored = _clean_rows(spark, base, store, checkpoint, source, max_files)
+    for rows in in_time_order(stored, f"{store}_steps", step_rows):
+        stage_batches(training_batches_stream(rows), f"{store}_batches", checkpoint)
+    staged = table_or_empty(spark, f"{store}_batches", STAGED_SCHEMA)
+    rows = stored.withColumn("split", F.lit("train"))
+    features = tr.standardized_rows(rows, [sc[f][0] for f in FEATURES], [sc[f][1] for f in FEATURES]).select("reading_id", *tr.Z, "y")
+    until = stored.agg(F.unix_timestamp(F.max("ts"))).first()[0] or 0
+    return close_rounds(staged, features, store, list(start), until, local_epochs, seed=seed)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +28,16 @@ def read_parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return to_instant(reader.parquet(path))
 
 
+def table_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet table at ``path``, without rows as long as nothing was written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def run_to_parquet(df: DataFrame, out: str, checkpoint: str, name: str | None = None) -> StreamingQuery:
     """Append the stream to Parquet at ``out`` (exactly once through the checkpoint) and
     process everything available now; returns the finished query."""
@@ -61,3 +73,45 @@ def store_once(df: DataFrame, out: str, checkpoint: str, key: str = "reading_id"
     query = df.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return stored()
+
+
+#: A log of the stored days that were streamed, a few in each step.
+STEP_SCHEMA = "step bigint, batch bigint, day date"
+
+
+def in_time_order(stored: DataFrame, log: str, rows_per_step: int) -> Iterator[DataFrame]:
+    """Streams over a table of ``store_once``, whole days at a time in order of time.
+
+    Run each stream to its end, with one checkpoint for all, before taking the
+    next. A step takes days until they hold ``rows_per_step`` rows, so no task
+    gets more of one key than that or one day. ``log`` is a folder that names the
+    days of each step. It is also what the streams read, so a step is done once
+    though the job stops anywhere: the next run repeats the last step, which does
+    nothing if it was complete. Rows that were stored for a past day since then
+    follow in a new step.
+    """
+    spark = stored.sparkSession
+
+    def rows(days: list) -> DataFrame:
+        step = spark.readStream.schema(STEP_SCHEMA).parquet(log).select("batch", "day")
+        return stored.where(F.col("day").between(min(days), max(days))).join(F.broadcast(step), ["batch", "day"])
+
+    logged = table_or_empty(spark, log, STEP_SCHEMA).collect()
+    last = max((r["step"] for r in logged), default=0)
+    if logged:
+        yield rows([r["day"] for r in logged if r["step"] == last])
+    done = {(r["batch"], r["day"]) for r in logged}
+    found = stored.groupBy("day", "batch").count().orderBy("day", "batch").collect()
+    steps, size = [], rows_per_step
+    for day, batch, count in found:
+        if (batch, day) in done:
+            continue
+        if size >= rows_per_step and not (steps and steps[-1][-1][1] == day):
+            steps.append([])
+            size = 0
+        steps[-1].append((batch, day))
+        size += count
+    for number, step in enumerate(steps, last + 1):
+        # One file, which appears whole or not at all.
+        spark.createDataFrame([(number, *pair) for pair in step], STEP_SCHEMA).coalesce(1).write.mode("append").parquet(log)
+        yield rows([day for _, day in step])

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from fleetlearn.operators import link
 from fleetlearn.plans import streams
+from fleetlearn.schema import N_WEIGHTS
 from fleetlearn.sources.tables import load_table
+from fleetlearn.streaming.rounds import ROUND_SECONDS, STAGED_SCHEMA, close_rounds
+from fleetlearn.streaming.sources import in_time_order, run_to_parquet
 
 
 def _split_files(df, folder, parts, order="ts"):
@@ -156,11 +159,73 @@ def test_stream_scoring_keeps_late_files_and_drops_far_repeats(spark, data_dir,
     assert sorted(r["reading_id"] for r in run().select("reading_id").collect()) == whole
 
 
+def test_training_batches_do_not_depend_on_steps(spark, data_dir, tmp_dir):
+    """One step, a step for every day, and two runs over halves of the time give the same batches."""
+    base = os.path.join(data_dir, "sf0.001")
+    readings = load_table(spark, base, "readings")
+    settings = {"period_s": 86_400 * 3, "capacity": 20, "min_samples": 10}
+    place = lambda name: {"out": os.path.join(tmp_dir, name), "checkpoint": os.path.join(tmp_dir, f"{name}-ck"), **settings}
+    result = lambda df: sorted((r["dev_id"], r["batch_no"], r["trigger_reading_id"], tuple(r["reading_ids"])) for r in df.collect())
+    whole = result(streams.stream_training_batches(spark, base, **place("whole")))
+    assert len(whole) > 20
+    days = readings.select(F.to_date("ts").alias("d")).distinct().count()
+    stepped = result(streams.stream_training_batches(spark, base, step_rows=readings.count() // 12, **place("steps")))
+    assert spark.read.parquet(os.path.join(tmp_dir, "steps_steps")).agg(F.max("step")).first()[0] in range(5, days)
+    assert stepped == whole
+    source = os.path.join(tmp_dir, "source")
+    middle = F.lit(sorted(r["ts"] for r in readings.select("ts").collect())[readings.count() // 2]).cast("date")
+    for part in (F.to_date("ts") < middle, F.to_date("ts") >= middle):
+        readings.where(part).coalesce(1).write.mode("append").parquet(source)
+        halves = result(streams.stream_training_batches(spark, base, source=source, **place("halves")))
+    assert halves == whole
+
+
+def test_days_are_streamed_once_though_a_run_stops(spark, tmp_dir):
+    """A run that stops before or after a step's stream leaves no day out and repeats none."""
+    rows = spark.range(10).select("id", F.lit(0).cast("long").alias("batch"), F.date_add(F.lit("2025-01-01"), F.col("id").cast("int")).alias("day"))
+    out = os.path.join(tmp_dir, "out")
+
+    def take(df):
+        run_to_parquet(df, out, os.path.join(tmp_dir, "ck"))
+
+    steps = lambda: in_time_order(rows, os.path.join(tmp_dir, "log"), 3)
+    first = steps()
+    take(next(first))
+    next(first)  # logged, but its stream never ran
+    again = steps()
+    take(next(again))
+    assert sorted(r["id"] for r in spark.read.parquet(out).collect()) == [0, 1, 2, 3, 4, 5]
+    for _ in range(2):
+        for df in steps():
+            take(df)
+        assert sorted(r["id"] for r in spark.read.parquet(out).collect()) == list(range(10))
+
+
 def test_federated_rounds_publish_once_per_period(spark, data_dir, tmp_dir):
+    """One version for every closed round, alike for one step and for several, and none on a second run."""
     base = os.path.join(data_dir, "sf0.01")
-    run = lambda: streams.stream_federated_rounds(spark, base, out=os.path.join(tmp_dir, "o"), checkpoint=os.path.join(tmp_dir, "c")).orderBy("version").collect()
-    first = run()
-    released = streams.stream_training_batches(spark, base).select(F.floor(F.unix_timestamp("trigger_ts") / 613_440).alias("round")).distinct()
-    assert [r["round"] for r in first] == sorted(r["round"] for r in released.collect())
+    run = lambda name, **more: streams.stream_federated_rounds(spark, base, out=os.path.join(tmp_dir, name), checkpoint=os.path.join(tmp_dir, f"{name}-ck"), **more).orderBy("version").collect()
+    first = run("one")
+    released = streams.stream_training_batches(spark, base).select(F.floor(F.unix_timestamp("trigger_ts") / ROUND_SECONDS).alias("round")).distinct()
+    end = spark.read.parquet(os.path.join(tmp_dir, "one_readings")).agg(F.unix_timestamp(F.max("ts"))).first()[0]
+    assert [r["round"] for r in first] == sorted(r["round"] for r in released.collect() if (r["round"] + 1) * ROUND_SECONDS <= end)
     assert [r["version"] for r in first] == list(range(1, len(first) + 1))
-    assert run() == first
+    assert run("one") == first
+    several = run("several", step_rows=6_000)
+    assert several[-1]["staged"] > 1
+    assert [r["weights"] for r in several] == [r["weights"] for r in first]
+
+
+def test_late_batches_join_the_next_round(spark, tmp_dir):
+    """A batch staged for a closed round counts in the next one; a batch of an open round waits."""
+    at = lambda n: dt.datetime.fromtimestamp(n * ROUND_SECONDS + 10, dt.timezone.utc)
+    staged = lambda rows: spark.createDataFrame([(d, 1, i, at(r), 2, [i, i + 1], b) for d, r, i, b in rows], STAGED_SCHEMA)
+    features = spark.range(100).select(F.col("id").alias("reading_id"), *[(F.col("id") % (k + 2)).cast("double").alias(f"z{k}") for k in range(9)], F.lit(1.0).alias("y"))
+    store = os.path.join(tmp_dir, "versions")
+    close = lambda rows, until: [(r["version"], r["round"], r["n_clients"]) for r in close_rounds(staged(rows), features, store, [0.1] * N_WEIGHTS, until * ROUND_SECONDS).orderBy("version").collect()]
+    rows = [("a", 10, 1, 0), ("b", 10, 3, 0), ("a", 11, 5, 0)]
+    assert close([], 11) == []
+    assert close(rows, 11) == [(1, 10, 2)]
+    late = [*rows, ("c", 10, 7, 1)]
+    assert close(late, 11) == [(1, 10, 2)]
+    assert close(late, 12) == close(late, 12) == [(1, 10, 2), (2, 11, 2)]
