@@ -14,6 +14,9 @@ import numpy as np
 
 from fleetlearn.schema import N_HIDDEN, N_IN
 
+#: Rows evaluated at a time, which bounds the memory for a large shard.
+EVAL_ROWS = 262_144
+
 
 def stable_seed(*parts) -> int:
     """A 32-bit seed from the parts, stable across processes (unlike ``hash``)."""
@@ -47,10 +50,11 @@ def predict(w: np.ndarray, x: np.ndarray) -> np.ndarray:
 
 
 def sse(w: np.ndarray, x: np.ndarray, y: np.ndarray) -> float:
-    if len(y) == 0:
-        return 0.0
-    e = predict(w, x) - y
-    return float(e @ e)
+    total = 0.0
+    for start in range(0, len(y), EVAL_ROWS):
+        e = predict(w, x[start : start + EVAL_ROWS]) - y[start : start + EVAL_ROWS]
+        total += float(e @ e)
+    return total
 
 
 def gradient(w: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:

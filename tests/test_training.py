@@ -1,8 +1,11 @@
 """The training kernel and its Spark orchestration against plain NumPy loops."""
 
 import os
+import subprocess
+import sys
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +70,43 @@ def test_steps_in_few_jobs_equal_a_job_per_step(spark):
     assert step == 5 and all(np.allclose(a, b, atol=1e-9) for end in ends[1:] for a, b in zip(ends[0], end))
 
 
+def test_a_shard_in_a_file_gives_the_same_weights(monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(1000, 10))
+    blocks = [(client, shard, role, rows[at : at + 100].tobytes()) for client in ("a", None) for shard in (0, 1) for role in (0, 1) for at in range(500 * shard, 500 * shard + 300, 100)]
+    frames = [pd.DataFrame(blocks[i : i + 5], columns=["client", "shard", "role", "rows"]) for i in range(0, len(blocks), 5)]
+    cfg = tr.TrainConfig(batch=64, shards=1)
+    update = lambda: [tr._local_round(s, {0: nn.glorot_init(1).tolist()}, (2,), cfg, 1) for s in tr._shards(iter(frames))]
+    held = update()
+    monkeypatch.setattr(tr, "SPOOL_BYTES", 10_000)
+    assert update() == held and len(held) == 4
+
+
+#: Trains one shard of 400 MB in a process that may take 200 MB more than it has.
+LARGE_SHARD = """
+import resource
+import numpy as np
+import pandas as pd
+from fleetlearn.operators import nn, training as tr
+
+tr.SPOOL_BYTES = 2**25
+block = np.random.default_rng(0).normal(size=(50_000, 10)).tobytes()
+frames = (pd.DataFrame({"client": ["a"], "shard": [0], "role": [0], "rows": [bytes(bytearray(block))]}) for _ in range(100))
+used = next(int(line.split()[1]) * 1024 for line in open("/proc/self/status") if line.startswith("VmData"))
+resource.setrlimit(resource.RLIMIT_DATA, (used + 200 * 2**20,) * 2)
+for shard in tr._shards(frames):
+    rows = tr._local_round(shard, {0: nn.glorot_init(1).tolist()}, (1,), tr.TrainConfig(batch=65_536, shards=1), 1)
+    print(len(shard.y), all(np.isfinite(r[2]) for r in rows))
+"""
+
+
+@pytest.mark.skipif(sys.platform != "linux", reason="memory limits differ elsewhere")
+def test_a_shard_larger_than_memory_trains():
+    env = {**os.environ, "PYTHONPATH": os.pathsep.join(sys.path), "OPENBLAS_NUM_THREADS": "1"}
+    done = subprocess.run([sys.executable, "-c", LARGE_SHARD], env=env, capture_output=True, text=True, timeout=120)
+    assert done.stdout.split() == ["5000000", "True"], done.stderr[-2000:]
+
+
 def test_federated_rounds_match_serial_loop(spark):
     df, x, y, splits = _rows(spark)
     clients = spark.createDataFrame([("a",), ("b",), ("c",)], "client string")
