@@ -9,8 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Groups over which the vector tiles are spread; each receives all queries.
+#: Least number of groups over which the vector tiles are spread; each receives all queries.
 SPREAD = 128
+#: Vectors in a group of a large table.
+GROUP_VECTORS = 250_000
 #: Queries compared with a tile at a time, which bounds a task's memory.
 QUERY_BLOCK = 256
 #: Bits kept of each component in a cell.
@@ -85,13 +87,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     vector counts. Queries with no candidate have no rows.
 
     Every tile of vectors meets the queries in blocks and returns ``k`` rows
-    for each, so the answers shuffled do not grow with the tiles' size.
+    for each, so the answers shuffled do not grow with the tiles' size. Tiles are
+    spread over groups whose number follows the table's size.
     """
+    spread = max(SPREAD, -(-vectors.count() // GROUP_VECTORS))
     sound = "vec_id IS NOT NULL AND vector IS NOT NULL"
     asked = queries.where(sound).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    group = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("group")
+    group = F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("group")
     asked = _tiles(asked).select("size", F.col("ids").alias("query_ids"), F.col("exact").alias("queries"), group)
-    tiles = _tiles(vectors.where(sound)).withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(SPREAD)).cast("int"))
+    tiles = _tiles(vectors.where(sound)).withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(spread)).cast("int"))
     # The repeated queries compress so well that Spark would take them for small and broadcast them.
     pairs = tiles.join(asked.hint("merge"), ["size", "group"]).drop("group")
 
