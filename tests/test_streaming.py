@@ -206,7 +206,7 @@ def test_federated_rounds_publish_once_per_period(spark, data_dir, tmp_dir):
     base = os.path.join(data_dir, "sf0.01")
     run = lambda name, **more: streams.stream_federated_rounds(spark, base, out=os.path.join(tmp_dir, name), checkpoint=os.path.join(tmp_dir, f"{name}-ck"), **more).orderBy("version").collect()
     first = run("one")
-    released = streams.stream_training_batches(spark, base).select(F.floor(F.unix_timestamp("trigger_ts") / ROUND_SECONDS).alias("round")).distinct()
+    released = spark.read.parquet(os.path.join(tmp_dir, "one_batches")).select(F.floor(F.unix_timestamp("trigger_ts") / ROUND_SECONDS).alias("round")).distinct()
     end = spark.read.parquet(os.path.join(tmp_dir, "one_readings")).agg(F.unix_timestamp(F.max("ts"))).first()[0]
     assert [r["round"] for r in first] == sorted(r["round"] for r in released.collect() if (r["round"] + 1) * ROUND_SECONDS <= end)
     assert [r["version"] for r in first] == list(range(1, len(first) + 1))
