@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlearn.operators import nn, scoring
 from fleetlearn.schema import FEATURES, TARGET
@@ -44,6 +45,24 @@ def _same(a, b):
     return a == pytest.approx(b, rel=1e-9, abs=1e-9)
 
 
+def test_every_model_scores_every_row(spark, monkeypatch):
+    rows, models = _rows(spark, 500), _models(spark)
+    # Rows of no model's making: an input and a model's weight are missing.
+    rows = rows.withColumn(FEATURES[2], F.when(F.col("reading_id") != 7, F.col(FEATURES[2])))
+    gap = F.when(F.col("run") == 2, F.concat(F.slice("weights", 1, 88), F.array(F.lit(None).cast("double")))).otherwise(F.col("weights"))
+    models = models.withColumn("weights", gap)
+    monkeypatch.setattr(scoring, "SCORED_MODELS", 3)
+    monkeypatch.setattr(scoring, "MOST_PREDICTIONS", 10)
+    scored = scoring.score_readings(rows, models)
+    assert "NestedLoopJoin" not in scored._jdf.queryExecution().toString()
+    found = {(r["run"], r["step"], r["reading_id"]): r["prediction"] for r in scored.collect()}
+    paired = scoring.with_predictions(scoring.attach_models(rows, models))
+    expected = {(r["run"], r["step"], r["reading_id"]): r["prediction"] for r in paired.collect()}
+    assert len(found) == 7 * 500 and found.keys() == expected.keys()
+    assert all(_same(found[k], expected[k]) for k in expected)
+    assert found[1, 1, 7] is None and found[2, 1, 8] is None and scoring.score_readings(rows, models.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("constant", [None, 80.1])
 def test_block_scoring_matches_row_scoring(spark, constant):
     rows, models = _rows(spark, 3000, constant=constant), _models(spark)
