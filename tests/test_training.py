@@ -204,3 +204,15 @@ def test_interrupted_federated_run_resumes_to_the_same_result(spark, data_dir, t
     resumed = run(4, "parts")
     assert np.allclose(resumed, whole, rtol=1e-9)
     assert run(4, "parts") == resumed and run(1, "parts") == resumed[:1]
+
+
+def test_networks_trained_side_by_side_equal_those_trained_alone():
+    rng = np.random.default_rng(3)
+    runs, alone = [], []
+    for i, (n, epochs) in enumerate([(1, 1), (130, 5), (64, 3), (700, 1), (129, 2)]):
+        x, w = rng.normal(size=(n, 9)), nn.glorot_init(i, out_bias=80.0)
+        y = 80 + x @ np.arange(9.0)
+        alone.append(nn.train_epochs(w, x, y, epochs, 64, nn.Adam(N_WEIGHTS), i))
+        runs.append(nn.Run(w, x, y, epochs, nn.Adam(N_WEIGHTS), i))
+    assert np.allclose(nn.train_together(runs, 64), alone, rtol=1e-9, atol=1e-9)
+    assert [r.opt.t for r in runs] == [1, 15, 3, 11, 6] and nn.train_together([], 64) == []
