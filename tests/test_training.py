@@ -216,3 +216,12 @@ def test_networks_trained_side_by_side_equal_those_trained_alone():
         runs.append(nn.Run(w, x, y, epochs, nn.Adam(N_WEIGHTS), i))
     assert np.allclose(nn.train_together(runs, 64), alone, rtol=1e-9, atol=1e-9)
     assert [r.opt.t for r in runs] == [1, 15, 3, 11, 6] and nn.train_together([], 64) == []
+
+
+def test_packed_blocks_stay_small_in_an_arrow_batch():
+    """Spark hands a task up to 10,000 blocks at once, whatever their size."""
+    values = np.random.default_rng(4).normal(size=(1000, 10))
+    frame = pd.DataFrame(values, columns=[*tr.Z, "y"]).assign(client="a", _shard=1, _role=0)
+    (blocks,) = tr._pack(iter([frame]))
+    assert blocks["rows"].map(len).max() * 10_000 <= 2**27
+    assert np.array_equal(np.frombuffer(b"".join(blocks["rows"])).reshape(-1, 10), values)
