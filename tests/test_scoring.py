@@ -47,7 +47,7 @@ def _same(a, b):
 
 def test_every_model_scores_every_row(spark, monkeypatch):
     rows, models = _rows(spark, 500), _models(spark)
-    # Rows of no model's making: an input and a model's weight are missing.
+    # One row lacks an input, and one run's models lack a weight.
     rows = rows.withColumn(FEATURES[2], F.when(F.col("reading_id") != 7, F.col(FEATURES[2])))
     gap = F.when(F.col("run") == 2, F.concat(F.slice("weights", 1, 88), F.array(F.lit(None).cast("double")))).otherwise(F.col("weights"))
     models = models.withColumn("weights", gap)
