@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlearn.operators import nn, scoring
 from fleetlearn.schema import FEATURES, TARGET
+from fleetlearn.testing import normalized_rows
 
 
 def _rows(spark, n, seed=0, constant=None):
@@ -95,3 +96,19 @@ def test_block_scoring_single_row_and_empty(spark):
 def test_block_scoring_without_versions(spark):
     empty = _models(spark, odd=False).limit(0)
     assert scoring.step_curve(_rows(spark, 10), empty).count() == 0
+
+
+def test_reports_sum_blocks_as_they_sum_rows(spark, monkeypatch):
+    """The reports over blocks hold no row per reading and model, and give what the rows give."""
+    monkeypatch.setattr(scoring, "MOST_PREDICTIONS", 100)
+    rows = _rows(spark, 600).withColumn("dev_id", F.when(F.col("reading_id") % 7 > 0, F.concat(F.lit("d"), F.col("reading_id") % 3)))
+    models = _models(spark, odd=False).filter("step = 1")
+    # The second run's model lacks a weight.
+    gap = F.when(F.col("run") == 2, F.concat(F.slice("weights", 1, 88), F.array(F.lit(None).cast("double")))).otherwise(F.col("weights"))
+    models = models.withColumn("weights", gap)
+    blocks, scored = scoring.score_blocks(rows, models), scoring.score_readings(rows, models)
+    for report, size in ((scoring.regression_metrics, 2), (scoring.device_metrics, 10), (scoring.residual_histogram, 160)):
+        fast, slow = report(blocks), report(scored)
+        assert "posexplode" not in fast._jdf.queryExecution().toString()
+        found, expected = (normalized_rows([tuple(r) for r in d.select(*slow.columns).collect()]) for d in (fast, slow))
+        assert found == expected and len(found) == size
