@@ -225,3 +225,14 @@ def test_packed_blocks_stay_small_in_an_arrow_batch():
     (blocks,) = tr._pack(iter([frame]))
     assert blocks["rows"].map(len).max() * 10_000 <= 2**27
     assert np.array_equal(np.frombuffer(b"".join(blocks["rows"])).reshape(-1, 10), values)
+
+
+def test_every_core_gets_its_share_of_the_shards(spark):
+    values = [f"rand({i}) AS {c}" for i, c in enumerate([*tr.Z, "y"])]
+    rows = spark.range(4000).selectExpr("id AS reading_id", "CAST(NULL AS string) AS client", "CAST(id % 8 AS int) AS _shard", "0 AS _role", *values)
+    data = tr.pack_shards(rows)
+    per_task = [r["n"] for r in data.groupBy(F.spark_partition_id()).agg(F.count_distinct("shard").alias("n")).collect()]
+    slots = spark.sparkContext.defaultParallelism
+    assert len(per_task) == min(slots, 8) and max(per_task) == -(-8 // slots)
+    assert data.agg(F.sum(F.length("rows"))).first()[0] == 4000 * 10 * 8
+    data.unpersist()
