@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,3 +113,13 @@ def test_reports_sum_blocks_as_they_sum_rows(spark, monkeypatch):
         assert "posexplode" not in fast._jdf.queryExecution().toString()
         found, expected = (normalized_rows([tuple(r) for r in d.select(*slow.columns).collect()]) for d in (fast, slow))
         assert found == expected and len(found) == size
+
+
+def test_reports_hold_small_blocks_of_predictions(spark):
+    """A task that sums errors never holds the predictions of a whole batch."""
+    models = _models(spark, odd=False)
+    scores = scoring.score_blocks(_rows(spark, 1), models)
+    batch = pa.RecordBatch.from_pydict({f: np.linspace(0, 1, 10_000) for f in FEATURES})
+    blocks = [(rows, p.size) for rows, _, p in scores.predict(batch)]
+    assert max(size for _, size in blocks) <= nn.BLOCK_VALUES < sum(size for _, size in blocks) == 6 * 10_000
+    assert [rows.start for rows, _ in blocks[1:]] == [rows.stop for rows, _ in blocks[:-1]]
