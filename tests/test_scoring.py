@@ -123,3 +123,14 @@ def test_reports_hold_small_blocks_of_predictions(spark):
     blocks = [(rows, p.size) for rows, _, p in scores.predict(batch)]
     assert max(size for _, size in blocks) <= nn.BLOCK_VALUES < sum(size for _, size in blocks) == 6 * 10_000
     assert [rows.start for rows, _ in blocks[1:]] == [rows.stop for rows, _ in blocks[:-1]]
+
+
+def test_reports_over_stored_scores_read_no_predictions(spark, tmp_path):
+    rows, models = _rows(spark, 300), _models(spark, odd=False).filter("step = 1")
+    scores = scoring.score_blocks(rows, models)
+    stored = scoring.store_scores(scores, str(tmp_path / "scores"))
+    report = scoring.regression_metrics(stored)
+    assert "predictions" not in report._jdf.queryExecution().executedPlan().toString() and "predictions" not in stored.rows.columns
+    assert normalized_rows([tuple(r) for r in report.collect()]) == normalized_rows([tuple(r) for r in scoring.regression_metrics(scores).collect()])
+    written = spark.read.parquet(str(tmp_path / "scores" / "rows"))
+    assert written.count() == 300 and written.filter("size(predictions) = 2").count() == 300
